@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ["msg_id", "key", "cost_ms", "ts"]
@@ -27,3 +27,16 @@ def project_keyed(df: DataFrame, key: str = "key", columns: list[str] | None = N
 def events_as_records(events: DataFrame) -> DataFrame:
     """Events with ``ts`` as a UTC ``timestamp`` (it is stored without a time zone)."""
     return events.withColumn("ts", F.col("ts").cast("timestamp"))
+
+
+def with_file_order(df: DataFrame, out: str = "_pos") -> DataFrame:
+    """Add the row's position in file order: files by path, then rows within a file.
+
+    The position is ``file_index * 2^40 + row_index``; the file index comes from
+    a small table of the input's file paths, joined back by path.
+    """
+    meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = meta.select("_file").distinct()
+    files = files.withColumn("_file_idx", F.row_number().over(Window.orderBy("_file")) - 1)
+    joined = meta.join(files, "_file", "left")
+    return joined.withColumn(out, F.col("_file_idx") * F.lit(1 << 40) + F.col("_row")).drop("_file", "_row", "_file_idx")

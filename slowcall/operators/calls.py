@@ -71,10 +71,13 @@ def spread_for_calls(df: DataFrame, partitions: int | None) -> DataFrame:
 
     The number of tasks times the calls in flight per task bounds the load on
     the remote service.  Input that already has enough partitions (a large
-    scan) is left alone, so no shuffle is added where it buys nothing.
+    scan) is left alone, so no shuffle is added where it buys nothing.  A
+    micro-batch of a stream may be a single file, so streams are always spread.
     """
     if not partitions:
         return df
+    if df.isStreaming:
+        return df.repartition(partitions)
     if df.rdd.getNumPartitions() >= partitions:
         return df
     return df.repartition(partitions)

@@ -33,7 +33,7 @@ def parse_record_line(value: Column | str) -> Column:
     has_comma = F.instr(line, ",") > 0
     key = F.substring_index(line, ",", 1)
     field1 = F.regexp_extract(line, r"^[^,]*,([^,]*)", 1)
-    digits = field1.rlike(r"^[0-9]+$")
+    digits = field1.rlike(r"\A[0-9]+\z")
     cost = field1.try_cast("bigint")
     reason = (
         F.when(raw.isNull() | (line == ""), F.lit("empty"))

@@ -113,3 +113,30 @@ def max_before(
     scanned = with_block.withColumn("_in_block", F.max(value).over(in_block))
     joined = scanned.join(prefix, "_block", "left")
     return joined.withColumn(out, F.greatest("_before_block", "_in_block")).drop("_block", "_before_block", "_in_block")
+
+
+def running_total(
+    df: DataFrame,
+    order: Sequence[str],
+    value: str,
+    out: str = "running_total",
+    block_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and including this one in ``order``.
+
+    The same blocked scan as :func:`max_before`: blocks of ``block_rows``
+    values of the first (numeric) ``order`` column get the total of all
+    earlier blocks from a small table of block totals, and rows sum within
+    their block only.  ``order`` must identify rows uniquely.
+    """
+    order = list(order)
+    block = F.floor(F.col(order[0]) / F.lit(block_rows))
+    with_block = df.withColumn("_block", block)
+    block_sum = with_block.groupBy("_block").agg(F.sum(value).alias("_bsum"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block: a prefix over the block totals is small.
+    prefix = block_sum.withColumn("_before_block", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)))
+    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    scanned = with_block.withColumn("_in_block", F.sum(value).over(in_block))
+    joined = scanned.join(prefix.select("_block", "_before_block"), "_block", "left")
+    return joined.withColumn(out, F.col("_before_block") + F.col("_in_block")).drop("_block", "_before_block", "_in_block")

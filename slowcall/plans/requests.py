@@ -6,18 +6,23 @@ calls (hot keys, deadlines, partitioning) and audit the log's keys and delays.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slowcall.functions.records import format_result as format_result_col
 from slowcall.functions.records import normalize_key
-from slowcall.operators.audit import max_before
+from slowcall.operators.audit import max_before, running_total
 from slowcall.session import use_utc
 from slowcall.sources import generate, tables
 
 TARGET_SHARES = (0.5, 0.9, 0.99, 0.999)
 LATE_AFTER = "10 minutes"
 LATE_AFTER_US = 600_000_000
+# Cost values per block of the running count over distinct costs.
+COST_BLOCK_MS = 100_000
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,24 +103,30 @@ def deadline_for_target_success(spark: SparkSession, tables_dir: str) -> DataFra
     """The smallest whole deadline that lets each target share of distinct requests succeed.
 
     A call succeeds under deadline D when its cost is below D, so the answer
-    for share t is one more than the ceil(t * n)-th smallest cost, which is
-    the discrete percentile.  The exact percentile keeps one counter per
-    distinct cost value, not per row.
+    for share t is one more than the k-th smallest cost, k = ceil(t * n).
+    Costs are counted per distinct value and a running total over the costs
+    finds, for every target at once, the first cost whose count reaches k.
+    All of it is integer arithmetic, exact for costs beyond 2^53.
     """
     r = _requests(spark, tables_dir).select("msg_id", "key", "cost_ms")
     eligible = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).dropDuplicates(["msg_id"])
-    aggs = [
-        F.expr(f"percentile_disc({t}) WITHIN GROUP (ORDER BY cost_ms)").alias(f"p{i}")
-        for i, t in enumerate(TARGET_SHARES)
-    ]
-    p = eligible.agg(*aggs)
+    per_cost = eligible.groupBy("cost_ms").agg(F.count(F.lit(1)).alias("n"))
+    cum = running_total(per_cost, ["cost_ms"], "n", out="cum", block_rows=COST_BLOCK_MS)
+    n = eligible.count()
+    ks = [math.ceil(Fraction(str(t)) * n) for t in TARGET_SHARES]
+    firsts = cum.agg(*[F.min(F.when(F.col("cum") >= k, F.col("cost_ms"))).alias(f"c{i}") for i, k in enumerate(ks)])
     rows = F.array(
         *[
-            F.struct(F.lit(t).alias("target"), F.greatest(F.lit(1), F.col(f"p{i}").cast("bigint") + 1).alias("deadline_ms"))
+            F.struct(
+                F.lit(t).alias("target"),
+                F.greatest(F.lit(1).cast("bigint"), F.coalesce(F.col(f"c{i}") + 1, F.lit(1).cast("bigint"))).alias(
+                    "deadline_ms"
+                ),
+            )
             for i, t in enumerate(TARGET_SHARES)
         ]
     )
-    return p.select(F.inline(rows))
+    return firsts.select(F.inline(rows))
 
 
 def partition_by_key(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slowcall.functions.records import format_result as format_result_col
-from slowcall.functions.records import normalize_key
+from slowcall.functions.records import normalize_key, source_kind
 from slowcall.operators.audit import max_before, running_total
 from slowcall.session import use_utc
 from slowcall.sources import generate, tables
@@ -23,6 +23,8 @@ LATE_AFTER = "10 minutes"
 LATE_AFTER_US = 600_000_000
 # Cost values per block of the running count over distinct costs.
 COST_BLOCK_MS = 100_000
+# Candidate deadlines of the wait budget.
+BUDGET_DEADLINES_MS = (100, 500, 1000, 2000, 3000)
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +131,40 @@ def deadline_for_target_success(spark: SparkSession, tables_dir: str) -> DataFra
     return firsts.select(F.inline(rows))
 
 
+def call_wait_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source kind and candidate deadline: calls, timeouts and the seconds spent waiting.
+
+    Over distinct messages with a key and a non-negative cost, a call under
+    deadline D waits ``min(cost, D)`` and times out when ``cost >= D``.  The
+    total wait divided by ``tasks * capacity`` is the wall time a job needs,
+    which sizes deadlines and calls in flight before running it.  One pass
+    computes every deadline at once.
+    """
+    r = _requests(spark, tables_dir).select("msg_id", "key", "cost_ms", "source")
+    msgs = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).dropDuplicates(["msg_id"])
+    cost = F.col("cost_ms")
+    aggs = [F.count(F.lit(1)).alias("n_calls")]
+    for d in BUDGET_DEADLINES_MS:
+        aggs += [
+            F.count_if(cost >= d).alias(f"t{d}"),
+            F.sum(F.least(cost, F.lit(d))).alias(f"w{d}"),
+        ]
+    per_kind = msgs.groupBy(source_kind("source").alias("source_kind")).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(d).cast("bigint").alias("timeout_ms"),
+                F.col(f"t{d}").alias("n_timeout"),
+                (F.col(f"w{d}") / 1000.0).alias("wait_seconds"),
+            )
+            for d in BUDGET_DEADLINES_MS
+        ]
+    )
+    return per_kind.select("source_kind", "n_calls", F.inline(rows)).withColumn(
+        "timeout_share", F.col("n_timeout") / F.col("n_calls")
+    )
+
+
 def partition_by_key(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Spread records by key and show that each key sits in exactly one partition.
 
@@ -249,3 +285,14 @@ SELECT 'key_' || lpad(CAST(i AS VARCHAR), CAST(greatest(3, length(CAST(i AS VARC
        make_timestamptz(CAST(epoch_us(TIMESTAMPTZ '2024-03-01 00:00:00+00') + 2000 * i AS BIGINT)) AS ts
 FROM range((SELECT count(*) FROM call_requests)) r(i)
 """
+
+CALL_WAIT_BUDGET_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, cost_ms, split_part(source, ':', 1) AS source_kind
+           FROM call_requests WHERE key IS NOT NULL AND cost_ms >= 0),
+d AS (SELECT unnest([100, 500, 1000, 2000, 3000]) AS timeout_ms)
+SELECT source_kind, CAST(count(*) AS BIGINT) AS n_calls, CAST(d.timeout_ms AS BIGINT) AS timeout_ms,
+       CAST(count(*) FILTER (WHERE cost_ms >= d.timeout_ms) AS BIGINT) AS n_timeout,
+       sum(least(cost_ms, d.timeout_ms)) / 1000.0 AS wait_seconds,
+       count(*) FILTER (WHERE cost_ms >= d.timeout_ms) / count(*) AS timeout_share
+FROM m, d GROUP BY source_kind, d.timeout_ms
+"""

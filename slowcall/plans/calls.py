@@ -19,6 +19,7 @@ from slowcall.functions.records import render_outcome
 from slowcall.operators import calls as C
 from slowcall.operators.audit import outcome_diff
 from slowcall.operators.joins import window_join
+from slowcall.operators.pipeline import enrich_pipeline
 from slowcall.plans.service import RecordService, StandInService
 from slowcall.session import use_utc, work_dir
 from slowcall.sinks.text import audit_fanout, write_table, write_text
@@ -390,16 +391,21 @@ def sink_audit_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     called once.  The joined pairs are written beside the audit; the audit is returned.
     """
     root = work_dir(spark, "audit-fanout")
-    records = _records(spark, tables_dir)
-    called = _call_default(records, spark, RECORD)
-    audit = audit_fanout(called, f"{root}/audit")
-    joined = _join_back(records, audit).select(
-        *[F.col(f"left.{c}").alias(c) for c in RECORD],
-        F.col("right.msg_id").alias("right_msg_id"),
-        *[F.col(f"right.{c}").alias(c) for c in C.OUTCOME_FIELDS],
+    enrich_pipeline(
+        _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"], root=root,
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
     )
-    write_table(joined, f"{root}/joined")
-    return audit
+    return spark.read.parquet(f"{root}/audit")
+
+
+def enrich_pipeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole pipeline on the request log: 1000 ms deadline calls, audit, every outcome joined back per 2 s window."""
+    joined = enrich_pipeline(
+        _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
+        root=work_dir(spark, "enrich-pipeline"), timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY,
+        partitions=_tasks(spark),
+    )
+    return joined.select(*RECORD, "right_msg_id", "status", "value")
 
 
 def _generated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -538,6 +544,11 @@ WINDOW_JOIN_UNWRAPPED_SQL = _pairs_sql(
     "a.msg_id, a.key, a.cost_ms, a.ts, b.msg_id AS right_msg_id, b.value AS result",
 )
 
+ENRICH_PIPELINE_JOB_SQL = _pairs_sql(
+    DEFAULT_DEADLINE_MS, None, "true",
+    "a.msg_id, a.key, a.cost_ms, a.ts, b.msg_id AS right_msg_id, b.status, b.value",
+)
+
 WINDOW_JOIN_ALL_OUTCOMES_SQL = _pairs_sql(
     3000, None, "true",
     "a.msg_id, a.key, a.cost_ms, a.ts, b.msg_id AS right_msg_id, b.status, b.value",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from slowcall.functions.records import render_outcome as render_outcome_col
 from slowcall.functions.records import source_kind
 from slowcall.operators import audit
-from slowcall.session import broadcast_if_small, use_utc
+from slowcall.session import broadcast_if_small, use_utc, work_dir
+from slowcall.sinks.upsert import merge_upsert
 from slowcall.sources.tables import read_table
 
 # The run with the default 1000 ms deadline in the run table.
@@ -183,6 +184,21 @@ def unwrap_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.filter(F.col("status") == "success").select("outcome_id", "value")
 
 
+def merge_outcomes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored outcomes merged into a table keyed by run and message; a later attempt replaces an earlier one.
+
+    The outcomes are merged twice, the second time as a rerun of the same
+    rows, which leaves the table as it was.
+    """
+    rows = _outcomes(spark, tables_dir).select(
+        "run_id", "msg_id", "attempt", "started_at", "outcome_id", "status", "value"
+    )
+    root = f"{work_dir(spark, 'outcome-table')}/outcomes"
+    merge_upsert(spark, root, rows, key=["run_id", "msg_id"], order=["attempt", "started_at", "outcome_id"])
+    merged = merge_upsert(spark, root, rows, key=["run_id", "msg_id"], order=["attempt", "started_at", "outcome_id"])
+    return merged.select("run_id", "msg_id", "outcome_id", "attempt", "status", "value")
+
+
 # Reference SQL (DuckDB, tables as views).
 
 OUTCOME_SUMMARY_SQL = """
@@ -285,3 +301,11 @@ SELECT outcome_id, run_id, msg_id, key, value FROM call_outcomes WHERE status =
 UNWRAP_SUCCESS_SQL = """
 SELECT outcome_id, value FROM call_outcomes WHERE status = 'success'
 """
+
+MERGE_OUTCOMES_UPSERT_SQL = """
+SELECT run_id, msg_id, outcome_id, attempt, status, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, msg_id
+                               ORDER BY attempt DESC, started_at DESC, outcome_id DESC) AS rn
+  FROM call_outcomes)
+WHERE rn = 1
+"""

@@ -33,9 +33,12 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _requests_by_msg(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    """One row per msg_id of call_requests; its redelivered copies are identical."""
-    req = read_table(spark, tables_dir, "call_requests").select("msg_id", *cols)
-    return req.dropDuplicates(["msg_id"])
+    """One row per msg_id of call_requests.
+
+    Redelivered copies are identical, so a distinct over the few projected
+    columns is exact, and it is a hash aggregation (no sort) on the join key.
+    """
+    return read_table(spark, tables_dir, "call_requests").select("msg_id", *cols).distinct()
 
 
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from slowcall.functions.records import render_outcome
 from slowcall.operators import calls as C
-from slowcall.operators.audit import outcome_diff
 from slowcall.operators.joins import window_join
 from slowcall.operators.pipeline import enrich_pipeline
 from slowcall.plans.service import RecordService, StandInService
@@ -282,22 +281,24 @@ def strategy_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(allruns, path)
     out = spark.read.parquet(path)
 
+    names = ["timeout_map", "async_ordered", "async_unordered"]
     summary = out.groupBy("timeout_ms", "strategy").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("status") == "success").alias("n_success"),
         F.count_if(F.col("status") != "success").alias("n_failure"),
     )
-    base = out.filter(F.col("strategy") == "timeout_map")
-    diffs = []
-    for d in STRATEGY_DEADLINES_MS:
-        for name in ("timeout_map", "async_ordered", "async_unordered"):
-            a = base.filter(F.col("timeout_ms") == d)
-            b = out.filter((F.col("timeout_ms") == d) & (F.col("strategy") == name))
-            n = outcome_diff(a, b, ["msg_id", "status", "value"]).agg(F.count(F.lit(1)).alias("n_diff"))
-            diffs.append(n.select(F.lit(d).cast("bigint").alias("timeout_ms"), F.lit(name).alias("strategy"), "n_diff"))
-    diff = diffs[0]
-    for x in diffs[1:]:
-        diff = diff.unionByName(x)
+    # One aggregation compares every strategy with the deadline map: per
+    # deadline and (msg_id, status, value), the copies each strategy produced.
+    copies = out.groupBy("timeout_ms", "msg_id", "status", "value").agg(
+        *[F.count_if(F.col("strategy") == s).alias(s) for s in names]
+    )
+    differing = copies.groupBy("timeout_ms").agg(
+        *[F.count_if(F.col(s) != F.col("timeout_map")).alias(f"d_{s}") for s in names]
+    )
+    diff = differing.select(
+        "timeout_ms",
+        F.inline(F.array(*[F.struct(F.lit(s).alias("strategy"), F.col(f"d_{s}").alias("n_diff")) for s in names])),
+    )
     return summary.join(diff, ["timeout_ms", "strategy"], "left").select(
         "timeout_ms", "strategy", "n_rows", "n_success", "n_failure",
         (F.col("n_failure") > 0).alias("any_failure"), (F.col("n_diff") == 0).alias("same_as_timeout_map"),
@@ -315,7 +316,7 @@ def _valid_lines(spark: SparkSession, tables_dir: str, quarantine_path: str) ->
     return parsed.filter(F.col("ok")).select("line_id", "key", "cost_ms")
 
 
-def _rendered(called: DataFrame) -> Column:
+def _rendered() -> Column:
     o = F.col("outcome")
     return render_outcome(o["status"], o["value"], o["error_type"])
 
@@ -331,13 +332,13 @@ def _file_job(
             valid, RecordService(deadline_service(DEFAULT_DEADLINE_MS)), key="key", value="record",
             timeout_ms=DEFAULT_DEADLINE_MS, capacity=capacity, ordered=ordered, partitions=_tasks(spark),
         )
-        line = F.concat(F.lit("("), F.col("key"), F.lit(","), _rendered(called), F.lit(")"))
+        line = F.concat(F.lit("("), F.col("key"), F.lit(","), _rendered(), F.lit(")"))
     else:
         called = C.guarded_map(
             valid, deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"], keep=[],
             timeout_ms=DEFAULT_DEADLINE_MS, capacity=capacity, ordered=ordered, partitions=_tasks(spark),
         )
-        line = _rendered(called)
+        line = _rendered()
     out = f"{root}/out"
     write_text(called.select(line.alias("value")), out)
     return spark.read.text(out)

@@ -114,3 +114,26 @@ def test_audit_fanout_calls_each_row_once(spark, tmp_path):
     assert audit.count() == 300
     assert joined.count() > 300
     assert calls.value == 300
+
+
+def test_enrich_pipeline_calls_each_row_once(spark, tmp_path):
+    from slowcall.operators.pipeline import enrich_pipeline
+
+    calls = spark.sparkContext.accumulator(0)
+
+    async def counted(key, cost_ms):
+        calls.add(1)
+        if cost_ms % 5 == 0:
+            raise ValueError("made-up failure for the test")
+        return key
+
+    df = spark.range(0, 200, 1, 4).select(
+        F.col("id").alias("msg_id"), F.format_string("k%d", F.col("id") % 5).alias("key"),
+        F.col("id").alias("cost_ms"), F.timestamp_millis(F.col("id") * 100).alias("ts"),
+    )
+    joined = enrich_pipeline(df, counted, inputs=["key", "cost_ms"], root=str(tmp_path), join="success", capacity=4)
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert audit.count() == 200 and audit.filter("status = 'error'").count() == 40
+    assert joined.filter("status <> 'success'").count() == 0
+    assert joined.count() > 0
+    assert calls.value == 200

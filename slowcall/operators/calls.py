@@ -66,12 +66,15 @@ def outcome_type(value_type: T.DataType | str = "string") -> T.StructType:
     )
 
 
-def spread_for_calls(df: DataFrame, partitions: int | None) -> DataFrame:
+def spread_for_calls(df: DataFrame, partitions: int | None, keep_order: bool = False) -> DataFrame:
     """Spread rows over at least ``partitions`` tasks before calling.
 
     The number of tasks times the calls in flight per task bounds the load on
     the remote service.  Input that already has enough partitions (a large
-    scan) is left alone, so no shuffle is added where it buys nothing.  A
+    scan) is left alone, so no shuffle is added where it buys nothing.  With
+    ``keep_order`` the rows are range-partitioned on their input position and
+    sorted within each task, so every task gets a contiguous run of the input
+    and the tasks' outputs, in partition order, are the input order.  A
     micro-batch of a stream may be a single file, so streams are always spread.
     """
     if not partitions:
@@ -80,7 +83,15 @@ def spread_for_calls(df: DataFrame, partitions: int | None) -> DataFrame:
         return df.repartition(partitions)
     if df.rdd.getNumPartitions() >= partitions:
         return df
-    return df.repartition(partitions)
+    if not keep_order:
+        return df.repartition(partitions)
+    pos = "_slowcall_input_pos"
+    return (
+        df.withColumn(pos, F.monotonically_increasing_id())
+        .repartitionByRange(partitions, pos)
+        .sortWithinPartitions(pos)
+        .drop(pos)
+    )
 
 
 def guarded_map(
@@ -113,7 +124,7 @@ def guarded_map(
     keep = list(df.columns if keep is None else keep)
     in_cols = list(inputs)
     needed = list(dict.fromkeys(keep + in_cols))
-    src = spread_for_calls(df.select(*needed), partitions)
+    src = spread_for_calls(df.select(*needed), partitions, keep_order=ordered)
 
     value_type = _as_type(return_type)
     otype = outcome_type(value_type)

@@ -137,3 +137,14 @@ def test_enrich_pipeline_calls_each_row_once(spark, tmp_path):
     assert joined.filter("status <> 'success'").count() == 0
     assert joined.count() > 0
     assert calls.value == 200
+
+
+def test_ordered_calls_keep_the_whole_input_order(spark):
+    df = spark.range(0, 500, 1, 1).select(F.col("id"), (F.col("id") * 7 % 13).alias("cost_ms"))
+
+    async def fn(i, cost_ms):
+        await asyncio.sleep(cost_ms / 10000)
+        return str(i)
+
+    out = C.guarded_map(df, fn, inputs=["id", "cost_ms"], keep=["id"], capacity=5, partitions=4).collect()
+    assert [r.id for r in out] == list(range(500))

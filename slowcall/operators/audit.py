@@ -121,22 +121,24 @@ def running_total(
     value: str,
     out: str = "running_total",
     block_rows: int = 1_000_000,
+    group: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the sum of ``value`` over all rows up to and including this one in ``order``.
+    """Add the sum of ``value`` over all rows up to and including this one in ``order``, per ``group``.
 
     The same blocked scan as :func:`max_before`: blocks of ``block_rows``
     values of the first (numeric) ``order`` column get the total of all
-    earlier blocks from a small table of block totals, and rows sum within
-    their block only.  ``order`` must identify rows uniquely.
+    earlier blocks of their group from a small table of block totals, and rows
+    sum within their block only, so a group larger than a task is still
+    scanned in parallel.  Rows tied in ``order`` are summed in an arbitrary order.
     """
-    order = list(order)
+    order, group = list(order), list(group)
     block = F.floor(F.col(order[0]) / F.lit(block_rows))
     with_block = df.withColumn("_block", block)
-    block_sum = with_block.groupBy("_block").agg(F.sum(value).alias("_bsum"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: a prefix over the block totals is small.
+    block_sum = with_block.groupBy(*group, "_block").agg(F.sum(value).alias("_bsum"))
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of a group: a prefix over the block totals is small.
     prefix = block_sum.withColumn("_before_block", F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)))
-    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = with_block.withColumn("_in_block", F.sum(value).over(in_block))
-    joined = scanned.join(prefix.select("_block", "_before_block"), "_block", "left")
+    joined = scanned.join(prefix.select(*group, "_block", "_before_block"), [*group, "_block"], "left")
     return joined.withColumn(out, F.col("_before_block") + F.col("_in_block")).drop("_block", "_before_block", "_in_block")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slowcall.functions.records import render_outcome as render_outcome_col
 from slowcall.functions.records import source_kind
 from slowcall.operators import audit
+from slowcall.operators.audit import running_total
 from slowcall.session import broadcast_if_small, use_utc, work_dir
 from slowcall.sinks.upsert import merge_upsert
 from slowcall.sources.tables import read_table
@@ -187,6 +188,36 @@ def unwrap_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.filter(F.col("status") == "success").select("outcome_id", "value")
 
 
+def inflight_profile(spark: SparkSession, tables_dir: str, block_us: int = 3_600_000_000) -> DataFrame:
+    """Per run and task: calls made, the peak number in flight, and whether it exceeded the run's capacity.
+
+    Each outcome is the interval ``[started_at, started_at + elapsed_ms)``.
+    Starts count +1 and ends -1; ends sort before starts at the same instant,
+    since the intervals are half-open.  The peak is the largest running total
+    per task, computed as a blocked scan over hours of call time, so a task
+    with a very long run of calls is still scanned in parallel.
+    """
+    o = _outcomes(spark, tables_dir).select("run_id", "task_id", "started_at", "elapsed_ms")
+    start_us = F.unix_micros("started_at")
+    starts = o.select("run_id", "task_id", start_us.alias("t_us"), F.lit(1).alias("kind"), F.lit(1).alias("delta"))
+    ends = o.select(
+        "run_id", "task_id", (start_us + F.col("elapsed_ms") * 1000).alias("t_us"), F.lit(0).alias("kind"),
+        F.lit(-1).alias("delta"),
+    )
+    steps = running_total(
+        starts.unionByName(ends), ["t_us", "kind"], "delta", out="in_flight", block_rows=block_us,
+        group=["run_id", "task_id"],
+    )
+    runs = broadcast_if_small(read_table(spark, tables_dir, "call_runs").select("run_id", "capacity"), RUNS_BROADCAST_ROWS)
+    per_task = steps.groupBy("run_id", "task_id").agg(
+        F.count_if(F.col("kind") == 1).alias("n_calls"), F.max("in_flight").cast("bigint").alias("peak_in_flight")
+    )
+    return per_task.join(runs, "run_id", "left").select(
+        "run_id", "task_id", "n_calls", "peak_in_flight", "capacity",
+        (F.col("peak_in_flight") > F.col("capacity")).alias("over_capacity"),
+    )
+
+
 def merge_outcomes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored outcomes merged into a table keyed by run and message; a later attempt replaces an earlier one.
 
@@ -312,3 +343,17 @@ SELECT run_id, msg_id, outcome_id, attempt, status, value FROM (
   FROM call_outcomes)
 WHERE rn = 1
 """
+
+INFLIGHT_PROFILE_SQL = """
+WITH e AS (
+  SELECT run_id, task_id, epoch_us(started_at) AS t, 1 AS kind, 1 AS delta FROM call_outcomes
+  UNION ALL
+  SELECT run_id, task_id, epoch_us(started_at) + elapsed_ms * 1000 AS t, 0 AS kind, -1 AS delta FROM call_outcomes),
+s AS (SELECT run_id, task_id, kind,
+             sum(delta) OVER (PARTITION BY run_id, task_id ORDER BY t, kind
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS in_flight FROM e),
+p AS (SELECT run_id, task_id, CAST(count(*) FILTER (WHERE kind = 1) AS BIGINT) AS n_calls,
+             CAST(max(in_flight) AS BIGINT) AS peak_in_flight FROM s GROUP BY run_id, task_id)
+SELECT p.run_id, p.task_id, p.n_calls, p.peak_in_flight, r.capacity, p.peak_in_flight > r.capacity AS over_capacity
+FROM p LEFT JOIN call_runs r USING (run_id)
+"""

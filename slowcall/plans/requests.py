@@ -23,6 +23,9 @@ LATE_AFTER = "10 minutes"
 LATE_AFTER_US = 600_000_000
 # Cost values per block of the running count over distinct costs.
 COST_BLOCK_MS = 100_000
+# Watermark delays compared by the lateness report.
+WATERMARK_DELAYS = (("1 minute", 60_000_000), ("10 minutes", 600_000_000), ("1 hour", 3_600_000_000),
+                    ("6 hours", 21_600_000_000), ("1 day", 86_400_000_000))
 # Candidate deadlines of the wait budget.
 BUDGET_DEADLINES_MS = (100, 500, 1000, 2000, 3000)
 
@@ -207,6 +210,34 @@ def event_time_watermark(spark: SparkSession, tables_dir: str, block_rows: int =
     return scanned.select("msg_id", "ts", "arrived_at", is_late.alias("is_late"))
 
 
+def late_watermark_loss(spark: SparkSession, tables_dir: str, block_rows: int = 1_000_000) -> DataFrame:
+    """For several watermark delays, how many records a stream of the log would treat as late.
+
+    A record is late under delay W when its event time is more than W behind
+    the largest event time of all earlier records in file order (the running
+    maximum is the blocked scan of :func:`event_time_watermark`).  One pass
+    counts every delay, to choose a delay that loses little data while
+    keeping state small.
+    """
+    r = tables.with_file_order(_requests(spark, tables_dir).select("ts"))
+    scanned = max_before(r, ["_pos"], "ts", out="_max_before", block_rows=block_rows)
+    behind = F.unix_micros("_max_before") - F.unix_micros("ts")
+    counts = scanned.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(behind > F.lit(us)).alias(f"l{i}") for i, (_n, us) in enumerate(WATERMARK_DELAYS)],
+    )
+    rows = F.array(
+        *[
+            F.struct(F.lit(name).alias("delay"), F.lit(us // 1000).cast("bigint").alias("delay_ms"),
+                     F.col(f"l{i}").alias("n_late"))
+            for i, (name, us) in enumerate(WATERMARK_DELAYS)
+        ]
+    )
+    return counts.select("n_rows", F.inline(rows)).select(
+        "delay", "delay_ms", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share")
+    )
+
+
 def generate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded workload as large as the request log: keys, costs of 10 to 399 ms, times 2 ms apart."""
     n = _requests(spark, tables_dir).count()
@@ -296,3 +327,15 @@ SELECT source_kind, CAST(count(*) AS BIGINT) AS n_calls, CAST(d.timeout_ms AS BI
        count(*) FILTER (WHERE cost_ms >= d.timeout_ms) / count(*) AS timeout_share
 FROM m, d GROUP BY source_kind, d.timeout_ms
 """
+
+LATE_WATERMARK_LOSS_SQL = """
+WITH o AS (SELECT ts, epoch_us(max(ts) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+                      - epoch_us(ts) AS behind
+           FROM read_parquet('{call_requests}', file_row_number = true)),
+d AS (SELECT * FROM (VALUES ('1 minute', 60000), ('10 minutes', 600000), ('1 hour', 3600000), ('6 hours', 21600000),
+                            ('1 day', 86400000)) v(delay, delay_ms))
+SELECT d.delay, CAST(d.delay_ms AS BIGINT) AS delay_ms, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE behind > CAST(d.delay_ms AS BIGINT) * 1000) AS BIGINT) AS n_late,
+       count(*) FILTER (WHERE behind > CAST(d.delay_ms AS BIGINT) * 1000) / count(*) AS late_share
+FROM o, d GROUP BY d.delay, d.delay_ms
+"""

@@ -32,7 +32,7 @@ CLIENT_TIMEOUT_MS = 30_000
 WIDE_CAPACITY = 100
 # Calls in flight per task of the async strategies.
 ASYNC_CAPACITY = 10
-# Tasks making calls in the parallelism job, as in the classic side-branch demo.
+# Tasks making calls in the parallelism job.
 CALL_TASKS = 4
 # The run with the default deadline in the run table.
 DEFAULT_RUN = 8
@@ -506,7 +506,7 @@ def window_join_all_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views): the service rule as a CASE.
+# Expected results as SQL (DuckDB, with the tables as views), checked by the tests: the service rule as a CASE.
 
 
 def _status_sql(deadline_ms: int | None, client_timeout_ms: int | None = None) -> str:

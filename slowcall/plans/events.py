@@ -86,7 +86,7 @@ def events_window_join_all_outcomes(spark: SparkSession, tables_dir: str) -> Dat
     return _events_join(spark, tables_dir, successes_only=False)
 
 
-# Reference SQL (DuckDB, tables as views) stating the call rule as a CASE, as a
+# Expected results as SQL (DuckDB, with the tables as views) stating the call rule as a CASE, as a
 # check of the jobs above, whose statuses come from real calls.
 _EVENT_STATUS = """
     CASE WHEN event_id % 1000 = 7 THEN 'timeout'

@@ -79,7 +79,7 @@ def scan_text_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
 _PARSED = """
 WITH l AS (SELECT *, CASE WHEN suffix(value, chr(13)) THEN value[1:length(value) - 1] ELSE value END AS line

@@ -233,7 +233,7 @@ def merge_outcomes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("run_id", "msg_id", "outcome_id", "attempt", "status", "value")
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
 OUTCOME_SUMMARY_SQL = """
 SELECT run_id, CAST(count(*) AS BIGINT) AS n_rows,

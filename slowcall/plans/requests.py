@@ -244,7 +244,7 @@ def generate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate.generate_records(spark, n, seed=42, min_cost=10, max_cost=400)
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
 TABLE_SOURCE_SQL = "SELECT msg_id, key, cost_ms, ts FROM call_requests"
 

@@ -12,6 +12,7 @@ from slowcall.operators.joins import window_join
 from slowcall.sources.generate import generate_records
 from slowcall.sources.lines import parse_lines
 
+# Made-up landed lines, including deliberately broken ones.
 LINES = [
     ("0001,5", "0001", 5, True, None),
     ("k,5,extra", "k", 5, True, None),

@@ -20,7 +20,7 @@ from slowcall.operators import calls as C
 from slowcall.operators.joins import window_join
 from slowcall.operators.pipeline import enrich_pipeline
 from slowcall.plans.service import RecordService, StandInService
-from slowcall.session import use_utc, work_dir
+from slowcall.session import remove_own, use_utc, work_dir
 from slowcall.sinks.text import audit_fanout, write_table, write_text
 from slowcall.sources import generate, tables
 from slowcall.sources.lines import parse_lines
@@ -199,6 +199,7 @@ def enrich_missing(
     n = appended.count()
     if n:
         appended.write.mode("append").parquet(store_path)
+    remove_own(spark, staged)
     return n
 
 

@@ -81,3 +81,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Goes through the Hadoop file system of the path, so it works on any store
+    the cluster uses.  Never call it on a path that came from a caller.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -171,7 +171,8 @@ def _call_default(df: DataFrame, spark: SparkSession, keep: list[str]) -> DataFr
 
 def enrich_unique_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct message called exactly once, redelivered copies dropped before calling."""
-    unique = _records(spark, tables_dir).dropDuplicates(["msg_id"])
+    # Redelivered copies are identical: a distinct over the record columns keeps one per message.
+    unique = _records(spark, tables_dir).distinct()
     return _call_default(unique, spark, RECORD)
 
 
@@ -190,7 +191,7 @@ def enrich_missing(
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    missing = requests.select("msg_id", "key", "cost_ms").dropDuplicates(["msg_id"]).join(
+    missing = requests.select("msg_id", "key", "cost_ms").distinct().join(
         seen.distinct(), "msg_id", "left_anti"
     )
     staged = f"{store_path}-staged"
@@ -223,7 +224,7 @@ def retry_failed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     failures, so no call is repeated by recomputation.
     """
     root = work_dir(spark, "retry")
-    pending = _records(spark, tables_dir).select("msg_id", "key", "cost_ms").dropDuplicates(["msg_id"])
+    pending = _records(spark, tables_dir).select("msg_id", "key", "cost_ms").distinct()
     finals: list[DataFrame] = []
     for rnd, deadline in enumerate(RETRY_DEADLINES_MS, start=1):
         called = C.guarded_map(

@@ -24,7 +24,11 @@ EVENT_CAPACITY = 32
 
 
 def enriched_events(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns of every event plus the outcome of its call (input order within a task)."""
+    """``keep`` columns of every event plus the outcome of its call.
+
+    The results are counted or joined, never read in order, so calls leave in
+    completion order and a small input is spread round robin.
+    """
     use_utc(spark)
     events = events_as_records(read_table(spark, tables_dir, "events"))
     return guarded_map(
@@ -35,7 +39,7 @@ def enriched_events(spark: SparkSession, tables_dir: str, keep: list[str]) -> Da
         keep=keep,
         timeout_ms=EVENT_DEADLINE_MS,
         capacity=EVENT_CAPACITY,
-        ordered=True,
+        ordered=False,
         partitions=spark.sparkContext.defaultParallelism,
     )
 

@@ -6,7 +6,6 @@ calls (hot keys, deadlines, partitioning) and audit the log's keys and delays.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,18 +107,24 @@ def deadline_for_target_success(spark: SparkSession, tables_dir: str) -> DataFra
     """The smallest whole deadline that lets each target share of distinct requests succeed.
 
     A call succeeds under deadline D when its cost is below D, so the answer
-    for share t is one more than the k-th smallest cost, k = ceil(t * n).
-    Costs are counted per distinct value and a running total over the costs
-    finds, for every target at once, the first cost whose count reaches k.
-    All of it is integer arithmetic, exact for costs beyond 2^53.
+    for share t = num/den is one more than the k-th smallest cost, with
+    k = ceil(t * n) = (num * n + den - 1) div den.  Costs are counted per
+    distinct value, a running total over the costs gives each cost's rank,
+    and one aggregation finds, for every target, the first cost whose rank
+    reaches k.  n comes from a scalar subquery in the same plan.  All of it
+    is integer arithmetic, exact for costs beyond 2^53.
     """
     r = _requests(spark, tables_dir).select("msg_id", "key", "cost_ms")
-    eligible = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).dropDuplicates(["msg_id"])
+    # Redelivered copies are identical, so distinct messages are distinct (msg_id, cost) pairs.
+    eligible = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).select("msg_id", "cost_ms").distinct()
     per_cost = eligible.groupBy("cost_ms").agg(F.count(F.lit(1)).alias("n"))
     cum = running_total(per_cost, ["cost_ms"], "n", out="cum", block_rows=COST_BLOCK_MS)
-    n = eligible.count()
-    ks = [math.ceil(Fraction(str(t)) * n) for t in TARGET_SHARES]
-    firsts = cum.agg(*[F.min(F.when(F.col("cum") >= k, F.col("cost_ms"))).alias(f"c{i}") for i, k in enumerate(ks)])
+    n = per_cost.select(F.sum("n")).scalar()
+    shares = [Fraction(str(t)) for t in TARGET_SHARES]
+    ks = [F.expr(f"({s.numerator} * n_all + {s.denominator - 1}) div {s.denominator}") for s in shares]
+    firsts = cum.withColumn("n_all", n).agg(
+        *[F.min(F.when(F.col("cum") >= k, F.col("cost_ms"))).alias(f"c{i}") for i, k in enumerate(ks)]
+    )
     rows = F.array(
         *[
             F.struct(
@@ -144,7 +149,8 @@ def call_wait_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     computes every deadline at once.
     """
     r = _requests(spark, tables_dir).select("msg_id", "key", "cost_ms", "source")
-    msgs = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).dropDuplicates(["msg_id"])
+    # Redelivered copies are identical, so a distinct over the projected columns keeps one per message.
+    msgs = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).select("msg_id", "cost_ms", "source").distinct()
     cost = F.col("cost_ms")
     aggs = [F.count(F.lit(1)).alias("n_calls")]
     for d in BUDGET_DEADLINES_MS:

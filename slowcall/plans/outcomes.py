@@ -26,6 +26,10 @@ DEFAULT_RUN = 8
 DIFF_RUNS = (2, 3)
 # call_runs is a settings table of a few rows; it is broadcast only under this bound.
 RUNS_BROADCAST_ROWS = 10_000
+# Bound on distinct deadlines in the run table that the capacity plan sums in one pass.
+MAX_PLAN_DEADLINES = 64
+# The stand-in client's own timeout, the longest wait of a run without a deadline of ours.
+CLIENT_TIMEOUT_MS = 30_000
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +222,56 @@ def inflight_profile(spark: SparkSession, tables_dir: str, block_us: int = 3_600
     )
 
 
+def capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored run: the wall time its strategy needs on the request log beside the time it took.
+
+    A call under deadline D waits ``min(cost, D)`` (runs without a deadline of
+    their own wait for the client, up to its own timeout).  The waiting of all
+    distinct requests, spread over ``parallelism * capacity`` calls in flight,
+    is the planned time; the observed span runs from the run's first call
+    start to its last call end (for a run over a stream, that is the span of
+    its input, so the planned time shows how much of it the calls kept busy).  The few distinct deadlines of the settings table are
+    read first (under a checked bound), so one pass over the requests sums
+    the waiting for every deadline.
+    """
+    runs = read_table(spark, tables_dir, "call_runs").select(
+        "run_id", "strategy", "timeout_ms", "capacity", "parallelism"
+    )
+    wait_for = F.coalesce(F.col("timeout_ms"), F.lit(CLIENT_TIMEOUT_MS)).cast("bigint")
+    deadline_rows = runs.select(wait_for.alias("d")).distinct().limit(MAX_PLAN_DEADLINES + 1).collect()
+    if len(deadline_rows) > MAX_PLAN_DEADLINES:
+        raise ValueError(f"more than {MAX_PLAN_DEADLINES} distinct deadlines in the run table")
+    deadlines = sorted(r.d for r in deadline_rows)
+    msgs = _requests_by_msg(spark, tables_dir, "key", "cost_ms").filter(
+        F.col("key").isNotNull() & (F.col("cost_ms") >= 0)
+    )
+    cost = F.col("cost_ms")
+    waits = msgs.agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        *[F.sum(F.least(cost, F.lit(d))).alias(f"w{d}") for d in deadlines],
+    )
+    per_deadline = waits.select(
+        "n_messages",
+        F.inline(F.array(*[F.struct(F.lit(d).alias("d"), (F.col(f"w{d}") / 1000.0).alias("wait_seconds"))
+                           for d in deadlines])),
+    )
+    end_us = F.unix_micros("started_at") + F.col("elapsed_ms") * 1000
+    observed = _outcomes(spark, tables_dir).groupBy("run_id").agg(
+        ((F.max(end_us) - F.min(F.unix_micros("started_at"))) / 1_000_000.0).alias("observed_span_seconds")
+    )
+    planned = F.broadcast(per_deadline)  # one row per distinct deadline, bounded above
+    return (
+        runs.withColumn("d", wait_for)
+        .join(planned, "d", "left")
+        .join(observed, "run_id", "left")
+        .select(
+            "run_id", "strategy", "timeout_ms", "capacity", "parallelism", "n_messages", "wait_seconds",
+            (F.col("wait_seconds") / (F.col("parallelism") * F.col("capacity"))).alias("planned_seconds"),
+            "observed_span_seconds",
+        )
+    )
+
+
 def merge_outcomes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored outcomes merged into a table keyed by run and message; a later attempt replaces an earlier one.
 
@@ -357,3 +411,17 @@ p AS (SELECT run_id, task_id, CAST(count(*) FILTER (WHERE kind = 1) AS BIGINT) A
 SELECT p.run_id, p.task_id, p.n_calls, p.peak_in_flight, r.capacity, p.peak_in_flight > r.capacity AS over_capacity
 FROM p LEFT JOIN call_runs r USING (run_id)
 """
+
+CAPACITY_PLAN_SQL = """
+WITH r AS (SELECT run_id, strategy, timeout_ms, capacity, parallelism, coalesce(timeout_ms, 30000) AS d FROM call_runs),
+m AS (SELECT DISTINCT msg_id, cost_ms FROM call_requests WHERE key IS NOT NULL AND cost_ms >= 0),
+w AS (SELECT d, CAST((SELECT count(*) FROM m) AS BIGINT) AS n_messages,
+             (SELECT sum(least(cost_ms, d)) FROM m) / 1000.0 AS wait_seconds
+      FROM (SELECT DISTINCT d FROM r)),
+o AS (SELECT run_id, (max(epoch_us(started_at) + elapsed_ms * 1000) - min(epoch_us(started_at))) / 1000000.0
+                     AS observed_span_seconds
+      FROM call_outcomes GROUP BY run_id)
+SELECT r.run_id, r.strategy, r.timeout_ms, r.capacity, r.parallelism, w.n_messages, w.wait_seconds,
+       w.wait_seconds / (r.parallelism * r.capacity) AS planned_seconds, o.observed_span_seconds
+FROM r LEFT JOIN w USING (d) LEFT JOIN o USING (run_id)
+"""

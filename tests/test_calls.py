@@ -148,3 +148,24 @@ def test_ordered_calls_keep_the_whole_input_order(spark):
 
     out = C.guarded_map(df, fn, inputs=["id", "cost_ms"], keep=["id"], capacity=5, partitions=4).collect()
     assert [r.id for r in out] == list(range(500))
+
+
+def test_array_and_struct_values_round_trip(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "n long")
+
+    async def many(n):
+        return [f"part-{i}" for i in range(n)]
+
+    async def shaped(n):
+        return {"n": n, "label": "odd" if n % 2 else "even"}
+
+    parts = C.guarded_map(df, many, "array<string>", inputs=["n"], keep=["n"]).select(
+        "n", F.explode("outcome.value").alias("part")
+    )
+    assert sorted((r.n, r.part) for r in parts.collect()) == [
+        (1, "part-0"), (2, "part-0"), (2, "part-1"), (3, "part-0"), (3, "part-1"), (3, "part-2")
+    ]
+    rows = C.guarded_map(df, shaped, "struct<n:bigint,label:string>", inputs=["n"], keep=[]).select(
+        "outcome.value.*"
+    ).collect()
+    assert sorted((r.n, r.label) for r in rows) == [(1, "odd"), (2, "even"), (3, "odd")]

@@ -79,6 +79,73 @@ def scan_text_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Patterns of written outcome text.  A line is a bare ``Success(...)`` or
+# ``Failure(...)`` marker, a marker keyed as ``(<key>,<marker>)``, either of
+# those after a ``Record(<key>,<cost>,<epoch_ms>)`` as ``(Record(...),<rest>)``,
+# or a success whose value pairs a Record with the result text.
+RECORD_LINE = r"^\(Record\((.*),(-?[0-9]+),(-?[0-9]+)\),(.*)\)$"
+KEYED_MARKER = r"^\((.*?),((?:Success|Failure)\(.*\))\)$"
+MARKER = r"^(Success|Failure)\((.*)\)$"
+# The result text right-aligns the key, so only spaces before it are padding;
+# exactly one space separates it from the bar.  A measured time may follow the cost.
+RESULT_TEXT = r"\[ *(.*?) \| +(-?[0-9]+)(?: \| +(-?[0-9]+))? *\]"
+ERROR_TYPE = r"^([A-Za-z_$][A-Za-z0-9_$.]*)"
+
+
+def _match(col, pattern: str, group: int):
+    """The group of a full match, or null when the text does not match."""
+    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, group))
+
+
+def parse_outcome_text(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Parse written outcome lines back into columns.
+
+    Adds ``shape`` (``bare``, ``keyed``, ``record``, ``record_keyed`` or
+    ``unparsed`` for blank and cut lines), ``status`` (``success`` or
+    ``failure``), ``key`` (of a keyed marker), ``record_key``,
+    ``record_cost_ms``, ``record_epoch_ms``, the result text's ``result_key``,
+    ``result_cost_ms`` and ``result_elapsed_ms``, and a failure's ``error_type``.
+    All of it is regular expressions evaluated in the JVM.
+    """
+    v = F.col(value)
+    rest = F.coalesce(_match(v, RECORD_LINE, 4), v)
+    marker = F.coalesce(_match(rest, KEYED_MARKER, 2), rest)
+    kind = _match(marker, MARKER, 1)
+    body = _match(marker, MARKER, 2)
+    has_record = v.rlike(RECORD_LINE)
+    keyed = rest.rlike(KEYED_MARKER)
+    shape = (
+        F.when(kind.isNull(), F.lit("unparsed"))
+        .when(has_record & keyed, F.lit("record_keyed"))
+        .when(has_record, F.lit("record"))
+        .when(keyed, F.lit("keyed"))
+        .otherwise(F.lit("bare"))
+    )
+    ok = kind == F.lit("Success")
+    return lines.select(
+        "*",
+        shape.alias("shape"),
+        F.lower(kind).alias("status"),
+        _match(rest, KEYED_MARKER, 1).alias("key"),
+        _match(v, RECORD_LINE, 1).alias("record_key"),
+        _match(v, RECORD_LINE, 2).cast("bigint").alias("record_cost_ms"),
+        _match(v, RECORD_LINE, 3).cast("bigint").alias("record_epoch_ms"),
+        F.when(ok, F.nullif(F.regexp_extract(body, RESULT_TEXT, 1), F.lit(""))).alias("result_key"),
+        F.when(ok, F.nullif(F.regexp_extract(body, RESULT_TEXT, 2), F.lit(""))).cast("bigint").alias("result_cost_ms"),
+        F.when(ok, F.nullif(F.regexp_extract(body, RESULT_TEXT, 3), F.lit(""))).cast("bigint").alias("result_elapsed_ms"),
+        F.when(~ok, F.nullif(F.regexp_extract(body, ERROR_TYPE, 1), F.lit(""))).alias("error_type"),
+    )
+
+
+def outcome_text_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every written outcome line parsed back into its run, shape, status, key, record and result."""
+    parsed = parse_outcome_text(_output(spark, tables_dir))
+    return parsed.select(
+        "line_id", "run_id", "shape", "status", "key", "record_key", "record_cost_ms", "record_epoch_ms",
+        "result_key", "result_cost_ms", "result_elapsed_ms", "error_type",
+    )
+
+
 # Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
 _PARSED = """

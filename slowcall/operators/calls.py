@@ -166,7 +166,7 @@ def guarded_map(
                     max_abandoned=max_abandoned,
                     loop=loop,
                 )
-                emitted = [outcomes[i] for i in order]
+                emitted = _typed([outcomes[i] for i in order], value_arrow)
                 arrays = [batch.column(k) for k in keep]
                 if not ordered and n:
                     idx = pa.array(order, type=pa.int64())
@@ -200,6 +200,30 @@ def guarded_map(
     return src.mapInArrow(call_partition, out_schema)
 
 
+def _typed(outcomes: list, value_arrow: pa.DataType) -> list:
+    """Outcomes whose values all fit the declared type; a value that does not becomes an error.
+
+    The whole batch converts at once in the common case; values are only
+    checked one by one when that fails.
+    """
+    try:
+        pa.array([o.value for o in outcomes], value_arrow)
+        return outcomes
+    except (pa.ArrowInvalid, pa.ArrowTypeError, TypeError, ValueError, OverflowError):
+        pass
+    checked = []
+    for o in outcomes:
+        try:
+            pa.array([o.value], value_arrow)
+            checked.append(o)
+        except (pa.ArrowInvalid, pa.ArrowTypeError, TypeError, ValueError, OverflowError) as exc:
+            checked.append(
+                o._replace(status="error", value=None, error_type="ResultTypeError",
+                           error_message=f"result does not fit {value_arrow}: {exc}")
+            )
+    return checked
+
+
 def flatten_outcome(df: DataFrame, outcome_col: str = "outcome") -> DataFrame:
     """Replace the outcome struct by its five top-level columns."""
     others = [F.col(c) for c in df.columns if c != outcome_col]

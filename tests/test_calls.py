@@ -169,3 +169,14 @@ def test_array_and_struct_values_round_trip(spark):
         "outcome.value.*"
     ).collect()
     assert sorted((r.n, r.label) for r in rows) == [(1, "odd"), (2, "even"), (3, "odd")]
+
+
+def test_a_result_that_does_not_fit_the_declared_type_is_an_error_row(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "n long")
+
+    async def sometimes_text(n):
+        return "not a number" if n == 2 else n * 10
+
+    out = C.flatten_outcome(C.guarded_map(df, sometimes_text, "bigint", inputs=["n"], keep=["n"])).collect()
+    got = {r.n: (r.status, r.value, r.error_type) for r in out}
+    assert got == {1: ("success", 10, None), 2: ("error", None, "ResultTypeError"), 3: ("success", 30, None)}

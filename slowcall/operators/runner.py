@@ -143,7 +143,10 @@ async def _call_async(fn: Callable, args: tuple, timeout_s: float | None) -> Out
     if not await _await_deadline(task, start, timeout_s):
         task.cancel()
         return Outcome("timeout", None, "DeadlineExceeded", f"no answer within {int(timeout_s * 1000)} ms", _ms(start))
-    exc = task.exception() if not task.cancelled() else asyncio.CancelledError("call cancelled")
+    if task.cancelled():
+        # The function cancelled its own work; that is its failure, not our deadline.
+        return Outcome("error", None, "CancelledError", "the call was cancelled from inside", _ms(start))
+    exc = task.exception()
     if exc is not None:
         if not isinstance(exc, Exception):
             raise exc

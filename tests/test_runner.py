@@ -122,3 +122,15 @@ def test_no_deadline_waits_for_the_answer():
 
 def test_empty_input():
     assert run_calls(answer, [], timeout_ms=100) == ([], [])
+
+
+def test_a_call_that_cancels_itself_is_an_error():
+    async def gives_up(x):
+        inner = asyncio.ensure_future(asyncio.sleep(10))
+        inner.cancel()
+        await inner
+        return x
+
+    outcomes, _ = run_calls(gives_up, [(1,), (2,)], timeout_ms=1000, capacity=2)
+    assert [o.status for o in outcomes] == ["error", "error"]
+    assert outcomes[0].error_type == "CancelledError"

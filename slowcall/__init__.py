@@ -21,11 +21,15 @@ from slowcall.operators.calls import (
     try_map,
 )
 from slowcall.operators.joins import window_join
+from slowcall.operators.pipeline import enrich_pipeline
+from slowcall.streaming.replay import Replay
 
 __all__ = [
     "OUTCOME_FIELDS",
+    "Replay",
     "async_map_ordered",
     "async_map_unordered",
+    "enrich_pipeline",
     "guarded_map",
     "outcome_type",
     "timeout_keyed_map",

@@ -20,6 +20,7 @@ import pandas as pd
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from slowcall.llm.common import stored
@@ -29,8 +30,11 @@ DEPTH = 4
 #: Text that a block gathers before it closes, and that is counted at once, in bytes.
 BLOCK_BYTES, CHUNK_BYTES = 12_000_000, 2_000_000
 
+#: The bytes of a string that a block does not name when it asks: it gets all values of a beginning at once.
+TAIL_BYTES = 2
+
 _BLOCK = (
-    "block string, doc_ids array<long>, held array<boolean>, texts binary,"
+    "block long, doc_ids array<long>, held array<boolean>, texts binary,"
     " grams array<long>, gram_counts array<long>, words array<binary>, word_counts array<long>"
 )
 
@@ -70,7 +74,7 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
-def _requests(doc_ids: list, held: list[bool], texts: list[bytes], depth: int, name: str) -> dict:
+def _requests(doc_ids: list, held: list[bool], texts: list[bytes], depth: int, block: int) -> dict:
     """One block: its texts, and each distinct string and word in them with its count in training texts."""
     parts, words = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], Counter()
     for of in (False, True):
@@ -84,13 +88,14 @@ def _requests(doc_ids: list, held: list[bool], texts: list[bytes], depth: int, n
             words[b""] += 0 if of else len(mine)  # the end of a text is a token too
     keys, counts = _merge(parts)
     return {
-        "block": name, "doc_ids": doc_ids, "held": held, "texts": zstandard.compress(b"".join(texts), 1),
+        "block": block, "doc_ids": doc_ids, "held": held, "texts": zstandard.compress(b"".join(texts), 1),
         "grams": keys, "gram_counts": counts, "words": list(words), "word_counts": list(words.values()),
     }
 
 
 def _blocks(docs: DataFrame, held_out: Column, depth: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 32
         ids, held, texts, size, n = [], [], [], 0, 0
         for batch in batches:
             for doc_id, out, text in zip(batch.doc_id, batch.held, batch.text, strict=True):
@@ -99,10 +104,10 @@ def _blocks(docs: DataFrame, held_out: Column, depth: int) -> DataFrame:
                 texts.append(normalized(text))
                 size += len(texts[-1])
                 if size >= BLOCK_BYTES:
-                    yield pd.DataFrame([_requests(ids, held, texts, depth, f"{TaskContext.get().partitionId()}-{n}")])
+                    yield pd.DataFrame([_requests(ids, held, texts, depth, first + n)])
                     ids, held, texts, size, n = [], [], [], 0, n + 1
         if ids:
-            yield pd.DataFrame([_requests(ids, held, texts, depth, f"{TaskContext.get().partitionId()}-{n}")])
+            yield pd.DataFrame([_requests(ids, held, texts, depth, first + n)])
 
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held"), "text")
     return stored(rows.mapInPandas(cut, _BLOCK), "blocks")  # so that a block keeps its texts and its name
@@ -161,25 +166,38 @@ def gram_scores(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return choices.select("gram", "node", "bit").join(sure, "node").groupBy("gram").agg(value.alias("value"))
 
 
-def _score(blocks: pd.DataFrame, answers: pd.DataFrame, depth: int, total: int, distinct: int) -> pd.DataFrame:
-    """Scores of the texts of one block from the values it asked for."""
+def _score(blocks: pd.DataFrame, answers: pd.DataFrame, depth: int) -> pd.DataFrame:
+    """Scores of the texts of one block from the values it asked for.
+
+    ``known_words`` of the block's first text counts the training words that this
+    block is the first to have.
+    """
     row = blocks.iloc[0]
     texts = [t + b"\n" for t in zstandard.decompress(row.texts).split(b"\n")[:-1]]
-    strings = answers[answers.word.isna()].sort_values("gram")
-    keys, values = strings.gram.to_numpy(np.int64), strings.value.to_numpy()
-    found = answers[answers.word.notna()]
-    count = dict(zip(map(bytes, found.word), found.value, strict=True))
+    strings, told = answers[answers.word.isna()], answers[answers.word.notna()]
+    keys, values = np.concatenate(strings.grams.to_list()), np.concatenate(strings["values"].to_list())
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order].astype(float)
     score = []
     for chunk in _chunks(texts):
         each = values[np.searchsorted(keys, grams(chunk, depth))]
         sizes = np.fromiter(map(len, chunk), np.int64, len(chunk))
         score.append(np.add.reduceat(each, np.cumsum(sizes) - sizes))
+
+    count: Counter = Counter()
+    for text, held in zip(texts, row.held, strict=True):
+        if not held:
+            count.update([*text.split(), b""])
+    told_words = [bytes(w) for w in told.word]
+    known_words = len(count) - sum(w in count for w in told_words) + int(told["first"].sum())
+    dict.update(count, zip(told_words, told.n.astype(int), strict=True))
     rows = []
     for text in texts:
         c = np.array([count[w] for w in [*text.split(), b""]])
-        rows.append((len(c), int(np.count_nonzero(c)), float(np.log10((c + 0.1) / (total + 0.1 * (distinct + 1))).sum())))
-    result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
-    return result.assign(doc_id=pd.array(row.doc_ids, "Int64"), held_out=row.held, train_tokens=total, score=np.concatenate(score))
+        rows.append((len(c), int(np.count_nonzero(c)), float(np.log10(c + 0.1).sum())))
+    result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base"])
+    known = np.where(np.arange(len(rows)) == 0, known_words, 0)
+    return result.assign(doc_id=pd.array(row.doc_ids, "Int64"), held_out=row.held, known_words=known, score=np.concatenate(score))
 
 
 def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFrame:
@@ -192,20 +210,35 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFr
     length per byte.
     """
     blocks = _blocks(docs, held_out, depth)
-    asked = blocks.select("block", F.explode(F.arrays_zip("grams", "gram_counts")).alias("x")).selectExpr(
-        "block", "x.grams AS gram", "x.gram_counts AS n"
+    counts = blocks.select(F.explode(F.arrays_zip("grams", "gram_counts")).alias("x")).groupBy("x.grams")
+    counts = stored(counts.agg(F.sum("x.gram_counts").alias("n")).withColumnRenamed("grams", "gram"), "grams")
+    start = f"shiftright(gram, {8 * TAIL_BYTES})"
+    # a beginning has at most 256 ** TAIL_BYTES strings
+    values = gram_scores(counts, depth).groupBy(F.expr(start).alias("start"))
+    values = values.agg(F.collect_list(F.struct("gram", F.col("value").cast("float").alias("value"))).alias("x"))
+    asked = blocks.select("block", F.explode(F.expr(f"array_distinct(transform(grams, gram -> {start}))")).alias("start"))
+    none = "CAST(NULL AS BINARY) AS word", "CAST(NULL AS LONG) AS n", "false AS first"
+    of_grams = asked.join(values, "start").selectExpr("block AS of", "x.gram AS grams", "x.value AS values", *none)
+
+    words = blocks.select("block", F.explode(F.arrays_zip("words", "word_counts")).alias("x"))
+    everywhere = W.partitionBy("word")
+    words = words.selectExpr("block", "x.words AS word", "x.word_counts AS own").withColumns(
+        {"n": F.sum("own").over(everywhere), "least": F.min(F.expr("if(own > 0, block, null)")).over(everywhere)}
     )
-    values = gram_scores(stored(asked.groupBy("gram").agg(F.sum("n").alias("n")), "grams"), depth)
-    words = blocks.select("block", F.explode(F.arrays_zip("words", "word_counts")).alias("x")).selectExpr(
-        "block", "x.words AS word", "x.word_counts AS n"
+    # a block knows the counts of words that no other block trains on
+    of_words = words.where("n <> own").selectExpr(
+        "block AS of", "CAST(NULL AS ARRAY<LONG>) AS grams", "CAST(NULL AS ARRAY<FLOAT>) AS values", "word", "n", "least = block AS first"
     )
-    counted = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    of_grams = asked.select("block", "gram").join(values, "gram").selectExpr("block", "gram", "CAST(NULL AS BINARY) AS word", "value")
-    of_words = words.select("block", "word").join(counted, "word").selectExpr("block", "CAST(NULL AS LONG) AS gram", "word", "double(n) AS value")
-    answers = of_grams.unionByName(of_words).selectExpr("block AS of", "gram", "word", "value").groupBy("of")
     texts = blocks.select("block", "doc_ids", "held", "texts")
-    return texts.groupBy("block").cogroup(answers).applyInPandas(
-        lambda b, a: _score(b, a, depth, total, distinct),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    found = texts.groupBy("block").cogroup(of_grams.unionByName(of_words).groupBy("of")).applyInPandas(
+        lambda b, a: _score(b, a, depth),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, known_words long, base double, score double",
+    )
+    found = stored(found, "scores")
+    distinct = found.agg(F.coalesce(F.sum("known_words"), F.lit(0))).first()[0]
+    total = found.where("NOT held_out").agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    spread = math.log10(total + 0.1 * (distinct + 1))
+    return found.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * spread).alias("base_score"), "score",
     )

@@ -28,10 +28,11 @@ from slowcall.llm.common import stored
 #: Bytes of context; a context and the byte after it must fit into 63 bits beside a choice.
 DEPTH = 4
 #: Text that a block gathers before it closes, and that is counted at once, in bytes.
-BLOCK_BYTES, CHUNK_BYTES = 12_000_000, 2_000_000
+BLOCK_BYTES, CHUNK_BYTES = 15_000_000, 2_000_000
 
 #: The bytes of a string that a block does not name when it asks: it gets all values of a beginning at once.
 TAIL_BYTES = 2
+_TAIL = np.dtype([("tail", "<u2"), ("value", "<f4")])
 
 _BLOCK = (
     "block long, doc_ids array<long>, held array<boolean>, texts binary,"
@@ -166,6 +167,24 @@ def gram_scores(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return choices.select("gram", "node", "bit").join(sure, "node").groupBy("gram").agg(value.alias("value"))
 
 
+def _packed(scored: DataFrame) -> DataFrame:
+    """``(start, tails)``: the values of all strings with one beginning, in a row or a few."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                gram = batch.gram.to_numpy()
+                tails = np.empty(len(gram), _TAIL)
+                tails["tail"], tails["value"] = gram & (1 << 8 * TAIL_BYTES) - 1, batch.value
+                starts = gram >> 8 * TAIL_BYTES
+                first = np.flatnonzero(np.append(True, starts[1:] != starts[:-1]))
+                yield pd.DataFrame({"start": starts[first], "tails": [t.tobytes() for t in np.split(tails, first[1:])]})
+
+    # a beginning has at most 256 ** TAIL_BYTES strings
+    dealt = scored.repartition(F.shiftright("gram", 8 * TAIL_BYTES)).sortWithinPartitions("gram")
+    return dealt.mapInPandas(pack, "start long, tails binary")
+
+
 def _score(blocks: pd.DataFrame, answers: pd.DataFrame, depth: int) -> pd.DataFrame:
     """Scores of the texts of one block from the values it asked for.
 
@@ -175,9 +194,11 @@ def _score(blocks: pd.DataFrame, answers: pd.DataFrame, depth: int) -> pd.DataFr
     row = blocks.iloc[0]
     texts = [t + b"\n" for t in zstandard.decompress(row.texts).split(b"\n")[:-1]]
     strings, told = answers[answers.word.isna()], answers[answers.word.notna()]
-    keys, values = np.concatenate(strings.grams.to_list()), np.concatenate(strings["values"].to_list())
+    tails = np.frombuffer(b"".join(strings.tails), _TAIL)
+    sizes = strings.tails.map(len).to_numpy() // _TAIL.itemsize
+    keys = np.repeat(strings.start.to_numpy(np.int64), sizes) << 8 * TAIL_BYTES | tails["tail"]
     order = np.argsort(keys)
-    keys, values = keys[order], values[order].astype(float)
+    keys, values = keys[order], tails["value"][order].astype(float)
     score = []
     for chunk in _chunks(texts):
         each = values[np.searchsorted(keys, grams(chunk, depth))]
@@ -212,13 +233,11 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFr
     blocks = _blocks(docs, held_out, depth)
     counts = blocks.select(F.explode(F.arrays_zip("grams", "gram_counts")).alias("x")).groupBy("x.grams")
     counts = stored(counts.agg(F.sum("x.gram_counts").alias("n")).withColumnRenamed("grams", "gram"), "grams")
-    start = f"shiftright(gram, {8 * TAIL_BYTES})"
-    # a beginning has at most 256 ** TAIL_BYTES strings
-    values = gram_scores(counts, depth).groupBy(F.expr(start).alias("start"))
-    values = values.agg(F.collect_list(F.struct("gram", F.col("value").cast("float").alias("value"))).alias("x"))
-    asked = blocks.select("block", F.explode(F.expr(f"array_distinct(transform(grams, gram -> {start}))")).alias("start"))
-    none = "CAST(NULL AS BINARY) AS word", "CAST(NULL AS LONG) AS n", "false AS first"
-    of_grams = asked.join(values, "start").selectExpr("block AS of", "x.gram AS grams", "x.value AS values", *none)
+    start = f"array_distinct(transform(grams, gram -> shiftright(gram, {8 * TAIL_BYTES})))"
+    asked = blocks.select("block", F.explode(F.expr(start)).alias("start"))
+    of_grams = asked.join(_packed(gram_scores(counts, depth)), "start").selectExpr(
+        "block AS of", "start", "tails", "CAST(NULL AS BINARY) AS word", "CAST(NULL AS LONG) AS n", "false AS first"
+    )
 
     words = blocks.select("block", F.explode(F.arrays_zip("words", "word_counts")).alias("x"))
     everywhere = W.partitionBy("word")
@@ -227,7 +246,8 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFr
     )
     # a block knows the counts of words that no other block trains on
     of_words = words.where("n <> own").selectExpr(
-        "block AS of", "CAST(NULL AS ARRAY<LONG>) AS grams", "CAST(NULL AS ARRAY<FLOAT>) AS values", "word", "n", "least = block AS first"
+        "block AS of", "CAST(NULL AS LONG) AS start", "CAST(NULL AS BINARY) AS tails", "word", "n",
+        "coalesce(least = block, false) AS first",
     )
     texts = blocks.select("block", "doc_ids", "held", "texts")
     found = texts.groupBy("block").cogroup(of_grams.unionByName(of_words).groupBy("of")).applyInPandas(

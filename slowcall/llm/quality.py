@@ -81,7 +81,7 @@ def fit_ordinal(
     """
     levels = int(grades.max()) if len(grades) else 1
     levels = max(levels, 1)
-    sizes = np.array([len(i) for i, _ in vectors])
+    sizes = np.array([len(i) for i, _ in vectors], int)
     row = np.repeat(np.arange(len(vectors)), sizes)
     index = np.concatenate([i for i, _ in vectors]) if len(vectors) else np.zeros(0, int)
     value = np.concatenate([v for _, v in vectors]) if len(vectors) else np.zeros(0)

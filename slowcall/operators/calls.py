@@ -67,31 +67,19 @@ def outcome_type(value_type: T.DataType | str = "string") -> T.StructType:
 
 
 def spread_for_calls(df: DataFrame, partitions: int | None, keep_order: bool = False) -> DataFrame:
-    """Spread rows over at least ``partitions`` tasks before calling.
+    """Deal rows out to exactly ``partitions`` tasks before calling; None calls them where they are.
 
     The number of tasks times the calls in flight per task bounds the load on
-    the remote service.  Input that already has enough partitions (a large
-    scan) is left alone, so no shuffle is added where it buys nothing.  With
-    ``keep_order`` the rows are range-partitioned on their input position and
-    sorted within each task, so every task gets a contiguous run of the input
-    and the tasks' outputs, in partition order, are the input order.  A
-    micro-batch of a stream may be a single file, so streams are always spread.
+    the remote service.  With ``keep_order`` each task gets its rows in input
+    order.  Streams cannot be sorted, so their tasks take rows as they arrive.
     """
     if not partitions:
         return df
-    if df.isStreaming:
-        return df.repartition(partitions)
-    if df.rdd.getNumPartitions() >= partitions:
-        return df
-    if not keep_order:
+    if df.isStreaming or not keep_order:
         return df.repartition(partitions)
     pos = "_slowcall_input_pos"
-    return (
-        df.withColumn(pos, F.monotonically_increasing_id())
-        .repartitionByRange(partitions, pos)
-        .sortWithinPartitions(pos)
-        .drop(pos)
-    )
+    numbered = df.withColumn(pos, F.monotonically_increasing_id())
+    return numbered.repartition(partitions).sortWithinPartitions(pos).drop(pos)
 
 
 def guarded_map(
@@ -105,7 +93,7 @@ def guarded_map(
     capacity: int = 1,
     ordered: bool = True,
     partitions: int | None = None,
-    max_abandoned: int = 64,
+    lanes: int = 1,
     positions: bool = False,
     outcome_col: str = "outcome",
 ) -> DataFrame:
@@ -113,13 +101,15 @@ def guarded_map(
 
     ``fn`` may be a plain (blocking) function or a coroutine function; a hung
     coroutine is cancelled at the deadline, a hung blocking call is abandoned.
+    A task runs ``lanes`` callers side by side, each with up to ``capacity``
+    calls in flight, so the service sees at most tasks * lanes * capacity calls.
     ``keep`` names the columns returned beside the outcome (default: all).
     With ``positions`` the result also holds ``call_task`` (partition),
     ``call_pos`` (input position within the task) and ``call_seq`` (emission
     position within the task), which make the emission order checkable.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be at least 1")
+    if capacity < 1 or lanes < 1:
+        raise ValueError("capacity and lanes must be at least 1")
     ship_package(df.sparkSession)
     keep = list(df.columns if keep is None else keep)
     in_cols = list(inputs)
@@ -161,9 +151,8 @@ def guarded_map(
                     fn,
                     rows,
                     timeout_ms=timeout_ms,
-                    capacity=capacity,
+                    capacity=capacity * lanes,
                     ordered=ordered,
-                    max_abandoned=max_abandoned,
                     loop=loop,
                 )
                 emitted = _typed([outcomes[i] for i in order], value_arrow)
@@ -259,12 +248,13 @@ def timeout_map(
     *,
     inputs: Sequence[str],
     timeout_ms: int = 1000,
+    capacity: int = 1,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Deadline map: one call in flight per task, only the outcome, in input order."""
+    """Deadline map: ``capacity`` calls in flight per task, only the outcome, in input order."""
     return guarded_map(
         df, fn, return_type, inputs=inputs, keep=[], timeout_ms=timeout_ms,
-        capacity=1, ordered=True, partitions=partitions,
+        capacity=capacity, ordered=True, partitions=partitions,
     )
 
 

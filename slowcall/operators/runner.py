@@ -12,8 +12,9 @@ ends in one of three outcomes:
 The deadline starts when the call starts, not when the row is queued, so a hung
 call never makes a later call time out.  Coroutine functions are cancelled at
 the deadline.  Blocking functions run on daemon threads; a thread whose call
-timed out is abandoned and replaced, and the number of abandoned threads in a
-worker process is capped.
+timed out is replaced, and taken back once the call returns.  A call that never
+returns keeps its thread until the worker process ends, so services that hang
+for good are better called by coroutines.
 
 Calls start in input order, and at most ``capacity`` of them wait at once.  In
 ordered mode finished results are held back until every earlier row is done,
@@ -42,38 +43,36 @@ class Outcome(NamedTuple):
     elapsed_ms: int
 
 
-class TooManyHungCalls(RuntimeError):
-    """Raised when abandoned blocking calls pile up past the configured cap."""
-
-
 class _Worker(threading.Thread):
     def __init__(self, pool: _ThreadPool):
         super().__init__(daemon=True, name="slowcall-call")
         self.pool = pool
         self.inbox: queue.SimpleQueue = queue.SimpleQueue()
-        self.abandoned = False
 
     def run(self) -> None:
         while True:
-            item = self.inbox.get()
-            fn, args, fut = item
+            fn, args, fut = self.inbox.get()
+            result = error = None
             try:
-                fut.set_result(fn(*args))
+                result = fn(*args)
             except BaseException as exc:
-                fut.set_exception(exc)
+                error = exc
+            fut.finished = time.monotonic()
             self.pool.release(self)
+            if error is None:
+                fut.set_result(result)
+            else:
+                fut.set_exception(error)
 
 
 class _ThreadPool:
-    """Daemon threads reused across calls until one of them hangs."""
+    """Daemon threads reused across calls; one whose call hangs is missing until the call returns."""
 
     def __init__(self) -> None:
         self._idle: list[_Worker] = []
         self._lock = threading.Lock()
-        self.abandoned = 0
-        self._freed = threading.Condition(self._lock)
 
-    def submit(self, fn: Callable, args: tuple) -> tuple[_Worker, concurrent.futures.Future]:
+    def submit(self, fn: Callable, args: tuple) -> concurrent.futures.Future:
         fut: concurrent.futures.Future = concurrent.futures.Future()
         with self._lock:
             worker = self._idle.pop() if self._idle else None
@@ -81,33 +80,12 @@ class _ThreadPool:
             worker = _Worker(self)
             worker.start()
         worker.inbox.put((fn, args, fut))
-        return worker, fut
+        return fut
 
     def release(self, worker: _Worker) -> None:
         with self._lock:
-            if worker.abandoned:
-                worker.abandoned = False
-                self.abandoned -= 1
-                self._freed.notify_all()
             self._idle.append(worker)
 
-    def abandon(self, worker: _Worker, max_abandoned: int, wait_s: float) -> None:
-        with self._lock:
-            worker.abandoned = True
-            self.abandoned += 1
-            if self.abandoned <= max_abandoned:
-                return
-            end = time.monotonic() + wait_s
-            while self.abandoned > max_abandoned:
-                left = end - time.monotonic()
-                if left <= 0:
-                    raise TooManyHungCalls(
-                        f"{self.abandoned} blocking calls are still hung after their deadline; "
-                        f"the cap is {max_abandoned}. Use a coroutine function so that hung "
-                        "calls can be cancelled, or raise max_abandoned."
-                    )
-                self._freed.wait(left)
-
 
 # One pool per Python worker process; workers are reused across tasks.
 _POOL = _ThreadPool()
@@ -117,8 +95,12 @@ def _describe(exc: BaseException) -> tuple[str, str]:
     return type(exc).__name__, str(exc)
 
 
-def _ms(start: float) -> int:
-    return int((time.monotonic() - start) * 1000)
+def _late(start: float, finished: float, timeout_s: float | None) -> Outcome | None:
+    """The timeout outcome of a call that took until ``finished``, unless that was in time."""
+    if timeout_s is None or finished - start < timeout_s:
+        return None
+    message = f"no answer within {int(timeout_s * 1000)} ms"
+    return Outcome("timeout", None, "DeadlineExceeded", message, int((finished - start) * 1000))
 
 
 async def _await_deadline(fut: asyncio.Future, start: float, timeout_s: float | None) -> bool:
@@ -135,41 +117,45 @@ async def _await_deadline(fut: asyncio.Future, start: float, timeout_s: float |
 
 
 async def _call_async(fn: Callable, args: tuple, timeout_s: float | None) -> Outcome:
+    ends: list[float] = []
+
+    async def timed() -> Any:
+        try:
+            return await fn(*args)
+        finally:
+            ends.append(time.monotonic())
+
     start = time.monotonic()
-    try:
-        task = asyncio.ensure_future(fn(*args))
-    except Exception as exc:
-        return Outcome("error", None, *_describe(exc), _ms(start))
+    task = asyncio.ensure_future(timed())
     if not await _await_deadline(task, start, timeout_s):
         task.cancel()
-        return Outcome("timeout", None, "DeadlineExceeded", f"no answer within {int(timeout_s * 1000)} ms", _ms(start))
-    if task.cancelled():
-        # The function cancelled its own work; that is its failure, not our deadline.
-        return Outcome("error", None, "CancelledError", "the call was cancelled from inside", _ms(start))
-    exc = task.exception()
-    if exc is not None:
-        if not isinstance(exc, Exception):
-            raise exc
-        return Outcome("error", None, *_describe(exc), _ms(start))
-    return Outcome("success", task.result(), None, None, _ms(start))
+        return _late(start, time.monotonic(), timeout_s)
+    return _ended(task, start, ends[0] if ends else time.monotonic(), timeout_s)
 
 
-async def _call_blocking(
-    fn: Callable, args: tuple, timeout_s: float | None, max_abandoned: int, hung_wait_s: float
-) -> Outcome:
+async def _call_blocking(fn: Callable, args: tuple, timeout_s: float | None) -> Outcome:
     start = time.monotonic()
-    worker, cfut = _POOL.submit(fn, args)
-    fut = asyncio.wrap_future(cfut)
+    call = _POOL.submit(fn, args)
+    fut = asyncio.wrap_future(call)
     if not await _await_deadline(fut, start, timeout_s):
-        elapsed = _ms(start)
-        _POOL.abandon(worker, max_abandoned, hung_wait_s)
-        return Outcome("timeout", None, "DeadlineExceeded", f"no answer within {int(timeout_s * 1000)} ms", elapsed)
-    exc = fut.exception()
+        return _late(start, time.monotonic(), timeout_s)
+    return _ended(fut, start, call.finished, timeout_s)
+
+
+def _ended(fut: asyncio.Future, start: float, finished: float, timeout_s: float | None) -> Outcome:
+    """The outcome of a finished call, by when it finished and not by when that was noticed."""
+    elapsed = int((finished - start) * 1000)
+    exc = None if fut.cancelled() else fut.exception()
+    if exc is not None and not isinstance(exc, Exception):
+        raise exc
+    if late := _late(start, finished, timeout_s):
+        return late
+    if fut.cancelled():
+        # The function cancelled its own work; that is its failure, not our deadline.
+        return Outcome("error", None, "CancelledError", "the call was cancelled from inside", elapsed)
     if exc is not None:
-        if not isinstance(exc, Exception):
-            raise exc
-        return Outcome("error", None, *_describe(exc), _ms(start))
-    return Outcome("success", fut.result(), None, None, _ms(start))
+        return Outcome("error", None, *_describe(exc), elapsed)
+    return Outcome("success", fut.result(), None, None, elapsed)
 
 
 def is_coroutine_function(fn: Callable) -> bool:
@@ -182,8 +168,6 @@ async def _run_rows(
     timeout_s: float | None,
     capacity: int,
     ordered: bool,
-    max_abandoned: int,
-    hung_wait_s: float,
 ) -> tuple[list[Outcome], list[int]]:
     n = len(rows)
     outcomes: list[Outcome | None] = [None] * n
@@ -192,7 +176,7 @@ async def _run_rows(
     def start(i: int) -> asyncio.Task:
         if coroutine:
             return asyncio.ensure_future(_call_async(fn, rows[i], timeout_s))
-        return asyncio.ensure_future(_call_blocking(fn, rows[i], timeout_s, max_abandoned, hung_wait_s))
+        return asyncio.ensure_future(_call_blocking(fn, rows[i], timeout_s))
 
     order: list[int] = []
     finished: asyncio.Queue = asyncio.Queue()
@@ -219,8 +203,6 @@ def run_calls(
     timeout_ms: int | None,
     capacity: int = 1,
     ordered: bool = True,
-    max_abandoned: int = 64,
-    hung_wait_s: float = 30.0,
     loop: asyncio.AbstractEventLoop | None = None,
 ) -> tuple[list[Outcome], list[int]]:
     """Call ``fn(*row)`` for every row; return outcomes by input position and the emission order."""
@@ -231,7 +213,7 @@ def run_calls(
     loop = loop or asyncio.new_event_loop()
     try:
         return loop.run_until_complete(
-            _run_rows(fn, rows, timeout_s, capacity, ordered, max_abandoned, hung_wait_s)
+            _run_rows(fn, rows, timeout_s, capacity, ordered)
         )
     finally:
         if own:

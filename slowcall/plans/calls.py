@@ -23,7 +23,7 @@ from slowcall.plans.service import RecordService, StandInService
 from slowcall.session import remove_own, use_utc, work_dir
 from slowcall.sinks.text import audit_fanout, write_table, write_text
 from slowcall.sources import generate, tables
-from slowcall.sources.lines import parse_lines
+from slowcall.sources.lines import parse_lines, read_text_output
 
 DEFAULT_DEADLINE_MS = 1000
 # The service's own client gives up after this long; it reports an error.
@@ -38,6 +38,8 @@ CALL_TASKS = 4
 DEFAULT_RUN = 8
 RETRY_DEADLINES_MS = (1000, 2000, 4000)
 STRATEGY_DEADLINES_MS = (100, 500)
+# Callers that each task of the comparison runs side by side.
+STRATEGY_LANES = 20
 
 RECORD = ["msg_id", "key", "cost_ms", "ts"]
 
@@ -82,10 +84,10 @@ def try_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timeout_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deadline map: one call in flight per task, 1000 ms deadline, only the outcome, input order."""
+    """Deadline map: 1000 ms deadline, only the outcome, input order within each task."""
     called = C.timeout_map(
         _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
-        timeout_ms=DEFAULT_DEADLINE_MS, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -104,7 +106,7 @@ def timeout_map_keep_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deadline map keeping every request column beside the outcome, so failures can be traced."""
     called = C.timeout_map_keep_input(
         _requests(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, ordered=False, partitions=_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -164,7 +166,7 @@ def call_parallelism(spark: SparkSession, tables_dir: str, tasks: int = CALL_TAS
 def _call_default(df: DataFrame, spark: SparkSession, keep: list[str]) -> DataFrame:
     called = C.guarded_map(
         df, deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"], keep=keep,
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, ordered=False, partitions=_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -252,6 +254,9 @@ def retry_failed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strategy_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deadline map and both ten-in-flight strategies at 100 and 500 ms, compared.
 
+    Each task runs ``STRATEGY_LANES`` callers side by side, and each of them keeps
+    the strategy's number of calls in flight.
+
     All six runs are written once to one table and compared from there: per
     deadline and strategy, failures and whether the multiset of
     ``(msg_id, status, value)`` equals the deadline map's.
@@ -268,7 +273,7 @@ def strategy_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, opts in variants.items():
             called = C.guarded_map(
                 records, svc, inputs=["key", "cost_ms"], keep=["msg_id"], timeout_ms=d,
-                partitions=_tasks(spark), **opts,
+                partitions=_tasks(spark), lanes=STRATEGY_LANES, **opts,
             )
             runs.append(
                 called.select(
@@ -343,7 +348,7 @@ def _file_job(
         line = _rendered()
     out = f"{root}/out"
     write_text(called.select(line.alias("value")), out)
-    return spark.read.text(out)
+    return read_text_output(spark, out)
 
 
 def file_deadline_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +382,7 @@ def sink_text(spark: SparkSession, tables_dir: str, files: int = 2) -> DataFrame
     path = f"{work_dir(spark, 'sink-text')}/out"
     write_text(lines, path, files=files)
     write_text(lines, path, files=files)
-    return spark.read.text(path)
+    return read_text_output(spark, path)
 
 
 # Fan-out and window joins of outcomes back to their inputs.

@@ -15,7 +15,7 @@ from slowcall.functions.records import render_outcome as render_outcome_col
 from slowcall.functions.records import source_kind
 from slowcall.operators import audit
 from slowcall.operators.audit import running_total
-from slowcall.session import broadcast_if_small, use_utc, work_dir
+from slowcall.session import use_utc, work_dir
 from slowcall.sinks.upsert import merge_upsert
 from slowcall.sources.tables import read_table
 
@@ -24,10 +24,6 @@ DEFAULT_RUN = 8
 # Two runs over the same messages at a 100 ms deadline: the deadline map and
 # the ordered ten-in-flight strategy.
 DIFF_RUNS = (2, 3)
-# call_runs is a settings table of a few rows; it is broadcast only under this bound.
-RUNS_BROADCAST_ROWS = 10_000
-# Bound on distinct deadlines in the run table that the capacity plan sums in one pass.
-MAX_PLAN_DEADLINES = 64
 # The stand-in client's own timeout, the longest wait of a run without a deadline of ours.
 CLIENT_TIMEOUT_MS = 30_000
 
@@ -127,7 +123,7 @@ def slow_key_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 def deadline_violation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes whose measured time contradicts their run's deadline."""
     o = _outcomes(spark, tables_dir)
-    runs = broadcast_if_small(read_table(spark, tables_dir, "call_runs").select("run_id", "timeout_ms"), RUNS_BROADCAST_ROWS)
+    runs = read_table(spark, tables_dir, "call_runs").select("run_id", "timeout_ms")
     j = o.join(runs, "run_id", "inner")
     problem = (
         F.when((F.col("status") == "timeout") & F.col("timeout_ms").isNull(), "timeout_without_deadline")
@@ -212,7 +208,7 @@ def inflight_profile(spark: SparkSession, tables_dir: str, block_us: int = 3_600
         starts.unionByName(ends), ["t_us", "kind"], "delta", out="in_flight", block_rows=block_us,
         group=["run_id", "task_id"],
     )
-    runs = broadcast_if_small(read_table(spark, tables_dir, "call_runs").select("run_id", "capacity"), RUNS_BROADCAST_ROWS)
+    runs = read_table(spark, tables_dir, "call_runs").select("run_id", "capacity")
     per_task = steps.groupBy("run_id", "task_id").agg(
         F.count_if(F.col("kind") == 1).alias("n_calls"), F.max("in_flight").cast("bigint").alias("peak_in_flight")
     )
@@ -230,36 +226,33 @@ def capacity_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct requests, spread over ``parallelism * capacity`` calls in flight,
     is the planned time; the observed span runs from the run's first call
     start to its last call end (for a run over a stream, that is the span of
-    its input, so the planned time shows how much of it the calls kept busy).  The few distinct deadlines of the settings table are
-    read first (under a checked bound), so one pass over the requests sums
-    the waiting for every deadline.
+    its input, so the planned time shows how much of it the calls kept busy).Requests are counted per cost once, and running totals over
+    costs and deadlines together give the waiting for every deadline.
     """
     runs = read_table(spark, tables_dir, "call_runs").select(
         "run_id", "strategy", "timeout_ms", "capacity", "parallelism"
     )
     wait_for = F.coalesce(F.col("timeout_ms"), F.lit(CLIENT_TIMEOUT_MS)).cast("bigint")
-    deadline_rows = runs.select(wait_for.alias("d")).distinct().limit(MAX_PLAN_DEADLINES + 1).collect()
-    if len(deadline_rows) > MAX_PLAN_DEADLINES:
-        raise ValueError(f"more than {MAX_PLAN_DEADLINES} distinct deadlines in the run table")
-    deadlines = sorted(r.d for r in deadline_rows)
+    deadlines = runs.select(wait_for.alias("at")).distinct()
+    longest = deadlines.agg(F.coalesce(F.max("at"), F.lit(0))).first()[0]
     msgs = _requests_by_msg(spark, tables_dir, "key", "cost_ms").filter(
         F.col("key").isNotNull() & (F.col("cost_ms") >= 0)
     )
-    cost = F.col("cost_ms")
-    waits = msgs.agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        *[F.sum(F.least(cost, F.lit(d))).alias(f"w{d}") for d in deadlines],
-    )
-    per_deadline = waits.select(
-        "n_messages",
-        F.inline(F.array(*[F.struct(F.lit(d).alias("d"), (F.col(f"w{d}") / 1000.0).alias("wait_seconds"))
-                           for d in deadlines])),
+    # Costs over the longest deadline wait alike, so this has at most longest + 2 rows.
+    costs = msgs.groupBy(F.least("cost_ms", F.lit(longest + 1)).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    points = costs.withColumn("d", F.lit(None).cast("bigint")).unionByName(
+        deadlines.select("at", F.lit(0).cast("bigint").alias("n"), F.col("at").alias("d"))
     )
+    upto = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    over = F.sum("n").over(Window.partitionBy()) - F.sum("n").over(upto)
+    planned = points.select(
+        "d", F.sum("n").over(Window.partitionBy()).alias("n_messages"),
+        ((F.sum(F.col("at") * F.col("n")).over(upto) + F.col("at") * over) / 1000.0).alias("wait_seconds"),
+    ).filter(F.col("d").isNotNull())
     end_us = F.unix_micros("started_at") + F.col("elapsed_ms") * 1000
     observed = _outcomes(spark, tables_dir).groupBy("run_id").agg(
         ((F.max(end_us) - F.min(F.unix_micros("started_at"))) / 1_000_000.0).alias("observed_span_seconds")
     )
-    planned = F.broadcast(per_deadline)  # one row per distinct deadline, bounded above
     return (
         runs.withColumn("d", wait_for)
         .join(planned, "d", "left")

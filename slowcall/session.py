@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
 import zipfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
 _shipped: set[str] = set()
@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     with _lock:
         current = sc.getCheckpointDir()
         if current:
@@ -73,16 +75,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(app)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned and the planner picks a
-    shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run.
 

@@ -15,7 +15,7 @@ def write_text(df: DataFrame, path: str, column: str = "value", files: int | Non
     out = df.select(column)
     if files is not None:
         out = out.repartition(files)
-    out.write.mode("overwrite").text(path)
+    out.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

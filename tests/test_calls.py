@@ -139,15 +139,21 @@ def test_enrich_pipeline_calls_each_row_once(spark, tmp_path):
     assert calls.value == 200
 
 
-def test_ordered_calls_keep_the_whole_input_order(spark):
+def test_ordered_calls_keep_input_order(spark):
     df = spark.range(0, 500, 1, 1).select(F.col("id"), (F.col("id") * 7 % 13).alias("cost_ms"))
 
     async def fn(i, cost_ms):
         await asyncio.sleep(cost_ms / 10000)
         return str(i)
 
-    out = C.guarded_map(df, fn, inputs=["id", "cost_ms"], keep=["id"], capacity=5, partitions=4).collect()
+    out = C.guarded_map(df, fn, inputs=["id", "cost_ms"], keep=["id"], capacity=5).collect()
     assert [r.id for r in out] == list(range(500))
+    # dealt out to several tasks, each of them keeps the order
+    out = C.guarded_map(df, fn, inputs=["id", "cost_ms"], keep=["id"], capacity=5, partitions=4, positions=True).collect()
+    assert sorted(r.id for r in out) == list(range(500))
+    for task in range(4):
+        own = [r.id for r in sorted(out, key=lambda r: r.call_seq) if r.call_task == task]
+        assert own and own == sorted(own)
 
 
 def test_array_and_struct_values_round_trip(spark):
@@ -180,3 +186,20 @@ def test_a_result_that_does_not_fit_the_declared_type_is_an_error_row(spark):
     out = C.flatten_outcome(C.guarded_map(df, sometimes_text, "bigint", inputs=["n"], keep=["n"])).collect()
     got = {r.n: (r.status, r.value, r.error_type) for r in out}
     assert got == {1: ("success", 10, None), 2: ("error", None, "ResultTypeError"), 3: ("success", 30, None)}
+
+
+def test_partitions_sets_the_calling_tasks_and_chained_calls_run_once(spark, tmp_path):
+    log = str(tmp_path / "calls")
+
+    async def noted(i):
+        with open(log, "a") as file:
+            file.write("x")
+        return str(i)
+
+    spread = spark.range(0, 100, 1, 16)
+    for source in (spread, spread.repartition(8), spread.groupBy("id").count().select("id")):
+        open(log, "w").close()
+        first = C.guarded_map(source, noted, inputs=["id"], keep=["id"], partitions=4).select("id")
+        second = C.guarded_map(first, noted, inputs=["id"], keep=["id"], partitions=2, positions=True)
+        assert len({r.call_task for r in second.select("call_task").collect()}) == 2
+        assert len(open(log).read()) == 200

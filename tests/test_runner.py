@@ -4,9 +4,7 @@ import asyncio
 import threading
 import time
 
-import pytest
-
-from slowcall.operators.runner import TooManyHungCalls, _ThreadPool, run_calls
+from slowcall.operators.runner import run_calls
 
 
 async def answer(x):
@@ -96,21 +94,31 @@ def test_blocking_functions_run_on_threads_and_hung_ones_are_abandoned():
         release.set()
 
 
-def test_abandoned_thread_cap_fails_the_task_clearly():
-    pool = _ThreadPool()
+def test_hundreds_of_hung_blocking_calls_only_time_out():
     release = threading.Event()
-    workers = []
+
+    def fn(x):
+        if x % 2:
+            release.wait(60)
+        return x
+
     try:
-        for _ in range(2):
-            w, _fut = pool.submit(release.wait, (30,))
-            workers.append(w)
-        pool.abandon(workers[0], max_abandoned=1, wait_s=0.1)
-        with pytest.raises(TooManyHungCalls):
-            pool.abandon(workers[1], max_abandoned=1, wait_s=0.1)
+        outcomes, _ = run_calls(fn, [(i,) for i in range(600)], timeout_ms=300, capacity=100)
+        assert [o.status for o in outcomes] == ["success", "timeout"] * 300
     finally:
         release.set()
 
 
+def test_a_late_answer_is_a_timeout_even_if_the_loop_was_blocked():
+    async def blocks(x):
+        time.sleep(0.3)
+        return x
+
+    outcomes, _ = run_calls(blocks, [(1,), (2,)], timeout_ms=200, capacity=2)
+    assert [o.status for o in outcomes] == ["timeout", "timeout"]
+    assert all(o.elapsed_ms >= 200 for o in outcomes)
+
+
 def test_no_deadline_waits_for_the_answer():
     async def slow(x):
         await asyncio.sleep(0.2)

@@ -1,28 +1,13 @@
-"""Table helpers: checked broadcasts, keyed upserts and file order."""
+"""Table helpers: keyed upserts and file order."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from slowcall.session import broadcast_if_small
 from slowcall.sinks.upsert import merge_upsert, read_current
 from slowcall.sources.tables import with_file_order
 
 
-def test_broadcast_only_under_the_bound(spark, capsys):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert broadcast_if_small(big, 10) is big
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        capsys.readouterr()
-        spark.range(100).join(broadcast_if_small(small, 10), "id").explain()
-        plan = capsys.readouterr().out
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan
-
-
 def test_upsert_keeps_the_latest_attempt_and_is_idempotent(spark, tmp_path):
     t0 = dt.datetime(2024, 3, 1)
     rows = [

@@ -28,7 +28,7 @@ from slowcall.llm.common import stored
 #: Bytes of context; a context and the byte after it must fit into 63 bits beside a choice.
 DEPTH = 4
 #: Text that a block gathers before it closes, and that is counted at once, in bytes.
-BLOCK_BYTES, CHUNK_BYTES = 15_000_000, 2_000_000
+BLOCK_BYTES, CHUNK_BYTES = 18_000_000, 2_000_000
 
 #: The bytes of a string that a block does not name when it asks: it gets all values of a beginning at once.
 TAIL_BYTES = 2
@@ -214,7 +214,8 @@ def _score(blocks: pd.DataFrame, answers: pd.DataFrame, depth: int) -> pd.DataFr
     dict.update(count, zip(told_words, told.n.astype(int), strict=True))
     rows = []
     for text in texts:
-        c = np.array([count[w] for w in [*text.split(), b""]])
+        words = [*text.split(), b""]
+        c = np.fromiter(map(count.__getitem__, words), np.int64, len(words))
         rows.append((len(c), int(np.count_nonzero(c)), float(np.log10(c + 0.1).sum())))
     result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base"])
     known = np.where(np.arange(len(rows)) == 0, known_words, 0)

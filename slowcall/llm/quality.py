@@ -92,7 +92,7 @@ def fit_ordinal(
     w, cut = np.zeros(len(used)), np.concatenate([[-1.0], np.zeros(levels - 1)])
     moments = [np.zeros(len(w) + levels), np.zeros(len(w) + levels)]
     for step in range(1, rounds + 1 if len(vectors) else 1):
-        score = np.bincount(row, value * w[index], len(vectors))
+        score = np.bincount(row, value * w.astype(np.float32)[index], len(vectors))
         thresholds = np.cumsum(np.concatenate([cut[:1], np.exp(cut[1:])]))
         above = 1 / (1 + np.exp(np.clip(np.r_[-50.0, thresholds, 50.0] - score[:, None], -60, 60)))
         high, low = above[np.arange(len(grades)), grades], above[np.arange(len(grades)), grades + 1]
@@ -103,7 +103,7 @@ def fit_ordinal(
         np.add.at(d_cut, grades, d_high / len(grades))
         np.add.at(d_cut, grades + 1, -d_low / len(grades))
         d_cut = np.cumsum(d_cut[1:-1][::-1])[::-1] * np.concatenate([[1.0], np.exp(cut[1:])])
-        slope = np.concatenate([np.bincount(index, value * d_score[row], len(w)) + decay * w, d_cut])
+        slope = np.concatenate([np.bincount(index, value * d_score.astype(np.float32)[row], len(w)) + decay * w, d_cut])
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
         move = rate * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-9)

@@ -26,8 +26,8 @@ filter and select before calling.
 
 from __future__ import annotations
 
-import asyncio
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from slowcall.operators.runner import _close, run_calls
+from slowcall.operators.runner import CallWindow
 from slowcall.session import ship_package
 
 OUTCOME_FIELDS = ["status", "value", "error_type", "error_message", "elapsed_ms"]
@@ -137,37 +137,29 @@ def guarded_map(
         ]
     )
 
-    def call_partition(batches):
+    def call_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = TaskContext.get()
         task = ctx.partitionId() if ctx is not None else 0
-        loop = asyncio.new_event_loop()
-        pos = seq = 0
-        try:
-            for batch in batches:
-                n = batch.num_rows
-                cols = [batch.column(c).to_pylist() for c in in_cols]
-                rows = list(zip(*cols)) if cols else [()] * n
-                outcomes, order = run_calls(
-                    fn,
-                    rows,
-                    timeout_ms=timeout_ms,
-                    capacity=capacity * lanes,
-                    ordered=ordered,
-                    loop=loop,
-                )
-                emitted = _typed([outcomes[i] for i in order], value_arrow)
-                arrays = [batch.column(k) for k in keep]
-                if not ordered and n:
-                    idx = pa.array(order, type=pa.int64())
-                    arrays = [a.take(idx) for a in arrays]
+        emitted = 0
+
+        def emit(finished: list) -> Iterator[pa.RecordBatch]:
+            """Finished calls beside the kept columns; one batch for each run of rows from the same input batch."""
+            nonlocal emitted
+            for _, run in groupby(finished, key=lambda call: call[0][1]):
+                tags, outcomes = zip(*run, strict=True)
+                (batch, first, _), n = tags[0], len(tags)
+                rows = pa.array([i for _, _, i in tags], pa.int64())
+                whole = ordered and n == batch.num_rows
+                arrays = [batch.column(k) if whole else batch.column(k).take(rows) for k in keep]
+                outcomes = _typed(outcomes, value_arrow)
                 arrays.append(
                     pa.StructArray.from_arrays(
                         [
-                            pa.array([o.status for o in emitted], pa.string()),
-                            pa.array([o.value for o in emitted], value_arrow),
-                            pa.array([o.error_type for o in emitted], pa.string()),
-                            pa.array([o.error_message for o in emitted], pa.string()),
-                            pa.array([o.elapsed_ms for o in emitted], pa.int64()),
+                            pa.array([o.status for o in outcomes], pa.string()),
+                            pa.array([o.value for o in outcomes], value_arrow),
+                            pa.array([o.error_type for o in outcomes], pa.string()),
+                            pa.array([o.error_message for o in outcomes], pa.string()),
+                            pa.array([o.elapsed_ms for o in outcomes], pa.int64()),
                         ],
                         fields=list(arrow_outcome),
                     )
@@ -176,20 +168,26 @@ def guarded_map(
                 if positions:
                     arrays += [
                         pa.array([task] * n, pa.int32()),
-                        pa.array([pos + i for i in order], pa.int64()),
-                        pa.array(range(seq, seq + n), pa.int64()),
+                        pa.array([first + i for _, _, i in tags], pa.int64()),
+                        pa.array(range(emitted, emitted + n), pa.int64()),
                     ]
                     names += POSITION_FIELDS
-                pos += n
-                seq += n
+                emitted += n
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
-        finally:
-            _close(loop)
+
+        first = 0
+        with CallWindow(fn, timeout_ms=timeout_ms, capacity=capacity * lanes, ordered=ordered) as calls:
+            for batch in batches:
+                cols = [batch.column(c).to_pylist() for c in in_cols]
+                args = zip(*cols, strict=True) if cols else [()] * batch.num_rows
+                yield from emit(calls.feed(((batch, first, i), row) for i, row in enumerate(args)))
+                first += batch.num_rows
+            yield from emit(calls.rest())
 
     return src.mapInArrow(call_partition, out_schema)
 
 
-def _typed(outcomes: list, value_arrow: pa.DataType) -> list:
+def _typed(outcomes: Sequence, value_arrow: pa.DataType) -> Sequence:
     """Outcomes whose values all fit the declared type; a value that does not becomes an error.
 
     The whole batch converts at once in the common case; values are only

@@ -19,8 +19,9 @@ for good are better called by coroutines.
 Calls start in input order, and at most ``capacity`` of them wait at once.  In
 ordered mode finished results are held back until every earlier row is done,
 so rows leave in input order; in unordered mode rows leave as their calls
-complete.  Rows are handled one Arrow batch at a time, which bounds the rows
-held back to one batch.
+complete.  The window of calls slides on from one batch of rows to the next, so
+a hung call delays no other call, and it never gets more than ``MOST_AHEAD`` rows
+ahead of its oldest call, which bounds the rows held back.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ import inspect
 import queue
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Coroutine, Iterable
 from typing import Any, NamedTuple
 
+#: Rows that calls may start ahead of the oldest call still waiting.
+MOST_AHEAD = 50_000
+
 
 class Outcome(NamedTuple):
     status: str
@@ -43,6 +47,10 @@ class Outcome(NamedTuple):
     elapsed_ms: int
 
 
+class CallStopped(BaseException):
+    """A called function tried to end its process; this fails the task."""
+
+
 class _Worker(threading.Thread):
     def __init__(self, pool: _ThreadPool):
         super().__init__(daemon=True, name="slowcall-call")
@@ -122,6 +130,8 @@ async def _call_async(fn: Callable, args: tuple, timeout_s: float | None) -> Out
     async def timed() -> Any:
         try:
             return await fn(*args)
+        except (KeyboardInterrupt, SystemExit) as exc:
+            raise CallStopped(repr(exc)) from exc
         finally:
             ends.append(time.monotonic())
 
@@ -147,7 +157,7 @@ def _ended(fut: asyncio.Future, start: float, finished: float, timeout_s: float
     elapsed = int((finished - start) * 1000)
     exc = None if fut.cancelled() else fut.exception()
     if exc is not None and not isinstance(exc, Exception):
-        raise exc
+        raise CallStopped(repr(exc)) from exc
     if late := _late(start, finished, timeout_s):
         return late
     if fut.cancelled():
@@ -162,68 +172,90 @@ def is_coroutine_function(fn: Callable) -> bool:
     return inspect.iscoroutinefunction(fn) or inspect.iscoroutinefunction(getattr(fn, "__call__", None))
 
 
-async def _run_rows(
-    fn: Callable,
-    rows: Sequence[tuple],
-    timeout_s: float | None,
-    capacity: int,
-    ordered: bool,
-) -> tuple[list[Outcome], list[int]]:
-    n = len(rows)
-    outcomes: list[Outcome | None] = [None] * n
-    coroutine = is_coroutine_function(fn)
-
-    def start(i: int) -> asyncio.Task:
-        if coroutine:
-            return asyncio.ensure_future(_call_async(fn, rows[i], timeout_s))
-        return asyncio.ensure_future(_call_blocking(fn, rows[i], timeout_s))
-
-    order: list[int] = []
-    finished: asyncio.Queue = asyncio.Queue()
-    running: dict[int, asyncio.Task] = {}
-    nxt = 0
-    while len(order) < n:
-        while nxt < n and len(running) < capacity:
-            task = start(nxt)
-            task.add_done_callback(lambda _t, i=nxt: finished.put_nowait(i))
-            running[nxt] = task
-            nxt += 1
-        i = await finished.get()
-        outcomes[i] = running.pop(i).result()
-        order.append(i)
-    if ordered:
-        return outcomes, list(range(n))  # type: ignore[return-value]
-    return outcomes, order  # type: ignore[return-value]
-
-
-def run_calls(
-    fn: Callable,
-    rows: Sequence[tuple],
-    *,
-    timeout_ms: int | None,
-    capacity: int = 1,
-    ordered: bool = True,
-    loop: asyncio.AbstractEventLoop | None = None,
-) -> tuple[list[Outcome], list[int]]:
-    """Call ``fn(*row)`` for every row; return outcomes by input position and the emission order."""
-    if capacity < 1:
-        raise ValueError("capacity must be at least 1")
-    timeout_s = None if timeout_ms is None else timeout_ms / 1000.0
-    own = loop is None
-    loop = loop or asyncio.new_event_loop()
-    try:
-        return loop.run_until_complete(
-            _run_rows(fn, rows, timeout_s, capacity, ordered)
-        )
-    finally:
-        if own:
-            _close(loop)
-
-
-def _close(loop: asyncio.AbstractEventLoop) -> None:
-    pending = [t for t in asyncio.all_tasks(loop) if not t.done()]
-    for t in pending:
-        t.cancel()
-    if pending:
-        loop.run_until_complete(asyncio.gather(*pending, return_exceptions=True))
-    loop.close()
+class CallWindow:
+    """The calls of one task: at most ``capacity`` at once, sliding over all rows it is fed.
+
+    Calls run on an event loop in a thread of its own, so they go on while the
+    task reads its next rows or writes finished ones.
+    """
+
+    def __init__(self, fn: Callable, *, timeout_ms: int | None, capacity: int = 1, ordered: bool = True):
+        if capacity < 1:
+            raise ValueError("capacity must be at least 1")
+        self.fn, self.capacity, self.ordered = fn, capacity, ordered
+        self.call = _call_async if is_coroutine_function(fn) else _call_blocking
+        self.timeout_s = None if timeout_ms is None else timeout_ms / 1000.0
+        self._started = self._handed_out = 0
+        self._running: dict[int, tuple[Any, asyncio.Task]] = {}
+        self._done: dict[int, tuple[Any, Outcome]] = {}
+        self._finished: asyncio.Queue[int] = asyncio.Queue()
+        self._loop = asyncio.new_event_loop()
+        self._thread = threading.Thread(target=self._loop.run_forever, daemon=True, name="slowcall-loop")
+        self._thread.start()
+
+    def __enter__(self) -> CallWindow:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._wait_for(self._cancel())
+        self._loop.call_soon_threadsafe(self._loop.stop)
+        self._thread.join()
+        self._loop.close()
+
+    def feed(self, rows: Iterable[tuple[Any, tuple]]) -> list[tuple[Any, Outcome]]:
+        """Start a call for each row, a tag and its arguments; return finished calls by tag.
+
+        Some of the last calls may still be waiting then. Later feeds or ``rest`` return them.
+        """
+        return self._wait_for(self._feed(rows))
+
+    def rest(self) -> list[tuple[Any, Outcome]]:
+        """Wait for the calls that are still out and return them."""
+        return self._wait_for(self._rest())
+
+    def _wait_for(self, work: Coroutine) -> Any:
+        return asyncio.run_coroutine_threadsafe(work, self._loop).result()
+
+    def _full(self) -> bool:
+        if not self._running:
+            return False
+        return len(self._running) >= self.capacity or self._started - next(iter(self._running)) >= MOST_AHEAD
+
+    async def _feed(self, rows: Iterable[tuple[Any, tuple]]) -> list[tuple[Any, Outcome]]:
+        for tag, args in rows:
+            while self._full():
+                self._note(await self._finished.get())
+            i = self._started
+            task = asyncio.ensure_future(self.call(self.fn, args, self.timeout_s))
+            task.add_done_callback(lambda _, i=i: self._finished.put_nowait(i))
+            self._running[i] = tag, task
+            self._started += 1
+        return self._hand_out()
+
+    async def _rest(self) -> list[tuple[Any, Outcome]]:
+        while self._running:
+            self._note(await self._finished.get())
+        return self._hand_out()
+
+    def _note(self, i: int) -> None:
+        tag, task = self._running.pop(i)
+        self._done[i] = tag, task.result()
+
+    def _hand_out(self) -> list[tuple[Any, Outcome]]:
+        while not self._finished.empty():
+            self._note(self._finished.get_nowait())
+        if not self.ordered:
+            found, self._done = list(self._done.values()), {}
+            return found
+        found = []
+        while self._handed_out in self._done:
+            found.append(self._done.pop(self._handed_out))
+            self._handed_out += 1
+        return found
+
+    async def _cancel(self) -> None:
+        left = asyncio.all_tasks() - {asyncio.current_task()}
+        for task in left:
+            task.cancel()
+        if left:
+            await asyncio.wait(left, timeout=1)

@@ -4,7 +4,17 @@ import asyncio
 import threading
 import time
 
-from slowcall.operators.runner import run_calls
+import pytest
+
+from slowcall.operators.runner import CallStopped, CallWindow
+
+
+def run_calls(fn, rows, batch=10_000, **options):
+    """Outcomes by input position, and the order in which they were handed out."""
+    tagged = list(enumerate(rows))
+    with CallWindow(fn, **options) as calls:
+        found = [f for at in range(0, len(rows), batch) for f in calls.feed(tagged[at : at + batch])] + calls.rest()
+    return [o for _, o in sorted(found, key=lambda f: f[0])], [i for i, _ in found]
 
 
 async def answer(x):
@@ -142,3 +152,44 @@ def test_a_call_that_cancels_itself_is_an_error():
     outcomes, _ = run_calls(gives_up, [(1,), (2,)], timeout_ms=1000, capacity=2)
     assert [o.status for o in outcomes] == ["error", "error"]
     assert outcomes[0].error_type == "CancelledError"
+
+
+def test_a_hung_call_delays_no_later_batch():
+    async def fn(x):
+        if x % 100 == 0:
+            await asyncio.Event().wait()
+        return x
+
+    for ordered in (True, False):
+        t0 = time.monotonic()
+        outcomes, order = run_calls(fn, [(i,) for i in range(300)], batch=100, timeout_ms=1000, capacity=10, ordered=ordered)
+        assert time.monotonic() - t0 < 1.8
+        assert [i for i, o in enumerate(outcomes) if o.status == "timeout"] == [0, 100, 200]
+        assert (order == list(range(300))) == ordered
+
+
+def test_calls_never_run_far_ahead_of_the_oldest_one(monkeypatch):
+    monkeypatch.setattr("slowcall.operators.runner.MOST_AHEAD", 50)
+    seen = []
+
+    async def fn(x):
+        seen.append(x)
+        if x == 0:
+            await asyncio.sleep(0.3)
+            return max(seen)
+        return x
+
+    outcomes, _ = run_calls(fn, [(i,) for i in range(500)], batch=20, timeout_ms=None, capacity=10)
+    assert outcomes[0].value == 49
+
+
+def test_a_function_that_exits_fails_the_task():
+    async def leaves(x):
+        raise SystemExit(3)
+
+    def leaves_blocking(x):
+        raise SystemExit(3)
+
+    for fn in (leaves, leaves_blocking):
+        with pytest.raises(CallStopped):
+            run_calls(fn, [(1,)], timeout_ms=1000)

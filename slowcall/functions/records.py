@@ -55,16 +55,19 @@ def _pad_left(text: Column, width: int) -> Column:
     return F.concat(F.repeat(F.lit(" "), F.greatest(F.lit(0), F.lit(width) - F.char_length(text))), text)
 
 
-def format_result(key: Column | str, cost_ms: Column | str, width: int = 6) -> Column:
-    """``[<key> | <cost>]`` with both parts right-aligned to at least ``width`` code points.
+def format_result(
+    key: Column | str, cost_ms: Column | str, elapsed_ms: Column | str | None = None, width: int = 6
+) -> Column:
+    """``[<key> | <cost>]``, or with a measured time ``[ <key> | <cost> | <elapsed> ]``.
 
-    Null when either part is null.  ``lpad`` is not used because it cuts long values.
+    Each part is right-aligned to at least ``width`` code points; null when any
+    part is null.  ``lpad`` is not used because it cuts long values.
     """
-    k, c = _col(key), _col(cost_ms).cast("string")
-    return F.when(
-        k.isNotNull() & c.isNotNull(),
-        F.concat(F.lit("["), _pad_left(k, width), F.lit(" | "), _pad_left(c, width), F.lit("]")),
-    )
+    columns = [_col(key), _col(cost_ms), *([] if elapsed_ms is None else [_col(elapsed_ms)])]
+    parts = [_pad_left(c.cast("string"), width) for c in columns]
+    between = [p for part in parts for p in (F.lit(" | "), part)][1:]
+    opened, closed = ("[", "]") if elapsed_ms is None else ("[ ", " ]")
+    return F.concat(F.lit(opened), *between, F.lit(closed))
 
 
 def format_result_text(key: str, cost_ms: int, width: int = 6) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slowcall.functions.records import format_result
 from slowcall.functions.records import render_outcome as render_outcome_col
 from slowcall.functions.records import source_kind
 from slowcall.operators import audit
@@ -176,6 +177,13 @@ def call_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def format_timed_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result text of every successful call with its key, requested cost and measured time."""
+    ok = _outcomes(spark, tables_dir).where("status = 'success'").select("outcome_id", "msg_id", "elapsed_ms")
+    asked = _requests_by_msg(spark, tables_dir, "key", "cost_ms")
+    return ok.join(asked, "msg_id", "left").select("outcome_id", format_result("key", "cost_ms", "elapsed_ms").alias("text"))
+
+
 def filter_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful outcomes only, every attempt included."""
     o = _outcomes(spark, tables_dir)
@@ -375,6 +383,16 @@ SELECT o.outcome_id, o.run_id, o.status, c.cost_ms, o.elapsed_ms, o.elapsed_ms -
 FROM call_outcomes o LEFT JOIN c USING (msg_id)
 """
 
+FORMAT_TIMED_RESULT_SQL = """
+WITH q AS (SELECT DISTINCT msg_id, key, cost_ms::VARCHAR AS cost FROM call_requests),
+o AS (SELECT outcome_id, q.key, cost, elapsed_ms::VARCHAR AS took FROM call_outcomes o LEFT JOIN q USING (msg_id)
+      WHERE status = 'success')
+SELECT outcome_id, '[ ' || repeat(' ', greatest(0, 6 - length(key))) || key || ' | '
+       || repeat(' ', greatest(0, 6 - length(cost))) || cost || ' | '
+       || repeat(' ', greatest(0, 6 - length(took))) || took || ' ]'
+FROM o
+"""
+
 FILTER_SUCCESS_SQL = """
 SELECT outcome_id, run_id, msg_id, key, value FROM call_outcomes WHERE status = 'success'
 """

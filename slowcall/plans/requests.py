@@ -71,6 +71,16 @@ def hot_key_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return top.select(rank.alias("rank"), "key", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
+def hot_key_call_spread(spark: SparkSession, tables_dir: str, tasks: int = 4) -> DataFrame:
+    """Per key, the tasks its calls occupy and the most on one task, when dealt by key and round robin."""
+    r = tables.with_file_order(_requests(spark, tables_dir).select("key"))
+    per_task = r.groupBy("key", (F.col("_pos") % tasks).alias("task")).agg(F.count("*").alias("n"))
+    return per_task.groupBy("key").agg(
+        F.sum("n").alias("n_calls"), F.lit(1).cast("long").alias("tasks_by_key"),
+        F.count("*").alias("tasks_round_robin"), F.max("n").alias("max_calls_round_robin"),
+    )
+
+
 def key_normalization_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal forms (NFC, trimmed, lower case) shared by two or more distinct raw keys.
 
@@ -267,6 +277,12 @@ FROM call_requests
 
 DEDUPE_REDELIVERIES_SQL = "SELECT DISTINCT * FROM call_requests"
 
+HOT_KEY_CALL_SPREAD_SQL = """
+WITH t AS (SELECT key, file_row_number % 4 AS task, count(*) AS n
+           FROM read_parquet('{call_requests}', file_row_number = true) GROUP BY ALL)
+SELECT key, sum(n)::BIGINT, 1, count(*), max(n) FROM t GROUP BY key
+"""
+
 HOT_KEY_REPORT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, key) AS INTEGER) AS rank, key, n_rows,
        n_rows / (SELECT count(*) FROM call_requests) AS share

@@ -72,3 +72,15 @@ class EventService:
         if event_type == "error":
             raise ServiceRejected(f"event {event_id} is an error event")
         return str(event_id)
+
+
+class CustomerService:
+    """Looks up a customer by number: numbers ending in 07 never answer, those ending in 13 fail."""
+
+    async def __call__(self, customer: int) -> str:
+        number = str(customer)
+        if number.endswith("07"):
+            await asyncio.Event().wait()
+        if number.endswith("13"):
+            raise ServiceRejected(f"no customer {number}")
+        return f"customer {number}"

@@ -75,6 +75,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(app)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any store the cluster uses."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run.
 

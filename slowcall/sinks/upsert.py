@@ -1,11 +1,10 @@
-"""A keyed table that takes upserts, kept as immutable snapshot versions.
-
-Each merge reads the current version, unions the incoming rows, keeps one row
-per key (the greatest by the given order columns) and writes the result as
-the next version; readers read the highest version.  Keeping a whole row per
-key with ``max(struct(order..., rest...))`` is a plain aggregation, combined
-map-side, so the merge scales with the table.  Because the winner depends
-only on the rows, merging the same rows again changes nothing.
+"""A keyed Parquet table that takes upserts.
+
+Rows are spread over folders by a hash of their key. A merge reads and rewrites
+only the folders that its updates fall into; all others keep their files. Which
+row of a key survives depends only on the rows, so merging the same rows again
+changes nothing, and a merge that broke off is simply run again. A merge replaces
+files, so read the table anew after it instead of using an older DataFrame.
 """
 
 from __future__ import annotations
@@ -15,40 +14,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowcall.session import exists, remove_own, work_dir
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    try:
-        listed = spark.read.parquet(root).select("_version").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(r[0] for r in listed)  # one row per version
+BUCKET = "key_bucket"
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest version of the table, or None before the first merge."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/_version={versions[-1]}")
+    """The table, or None before the first merge."""
+    return spark.read.parquet(root).drop(BUCKET) if exists(spark, root) else None
 
 
 def merge_upsert(
-    spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str], order: Sequence[str]
+    spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str], order: Sequence[str], buckets: int = 32
 ) -> DataFrame:
-    """Merge ``updates`` into the table at ``root`` and return the new version.
+    """Merge ``updates`` into the table at ``root`` and return the table.
 
     Per key the surviving row is the greatest by ``order`` (compared in that
-    order); ties keep the current row.  Columns are those of ``updates``.
+    order). Columns are those of ``updates``. ``buckets`` must stay the same for
+    a table; choose it so that a bucket holds a few gigabytes at most. The merged
+    rows are complete in a folder of their own before any bucket is replaced.
     """
     key, order = list(key), list(order)
     rest = [c for c in updates.columns if c not in key and c not in order]
-    current = read_current(spark, root)
-    rows = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    best = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_best"))
-    merged = best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*updates.columns)
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{root}/_version={nxt}")
-    return spark.read.parquet(f"{root}/_version={nxt}")
+    rows = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    if exists(spark, root):
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]  # at most `buckets` numbers
+        current = spark.read.schema(rows.schema).parquet(root).where(F.col(BUCKET).isin(touched))
+        rows = current.select(*rows.columns).unionByName(rows)
+    best = rows.groupBy(BUCKET, *key).agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    merged = best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest], BUCKET)
+    staged = work_dir(spark, "merge")
+    merged.select(*updates.columns, BUCKET).write.parquet(staged)
+    (
+        spark.read.parquet(staged).hint("rebalance", BUCKET)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(root)
+    )
+    remove_own(spark, staged)
+    return spark.read.schema(rows.schema).parquet(root).select(*updates.columns)

@@ -30,13 +30,12 @@ def events_as_records(events: DataFrame) -> DataFrame:
 
 
 def with_file_order(df: DataFrame, out: str = "_pos") -> DataFrame:
-    """Add the row's position in file order: files by path, then rows within a file.
+    """Add the row's position in file order, counted from 0: files by path, then rows within a file.
 
-    The position is ``file_index * 2^40 + row_index``; the file index comes from
-    a small table of the input's file paths, joined back by path.
+    Where a file starts comes from a small table of the files' row counts, joined back by path.
     """
     meta = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = meta.select("_file").distinct()
-    files = files.withColumn("_file_idx", F.row_number().over(Window.orderBy("_file")) - 1)
+    files = meta.groupBy("_file").agg((F.max("_row") + 1).alias("_rows"))
+    files = files.select("_file", (F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")).alias("_start"))
     joined = meta.join(files, "_file", "left")
-    return joined.withColumn(out, F.col("_file_idx") * F.lit(1 << 40) + F.col("_row")).drop("_file", "_row", "_file_idx")
+    return joined.withColumn(out, F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["call_requests", "call_outcomes", "call_runs", "request_lines", "output_lines", "events"]
+TABLES = ["call_requests", "call_outcomes", "call_runs", "request_lines", "output_lines", "events", "orders"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -21,16 +21,29 @@ def test_upsert_keeps_the_latest_attempt_and_is_idempotent(spark, tmp_path):
     root = str(tmp_path / "table")
     assert read_current(spark, root) is None
     first = merge_upsert(spark, root, df, key=["run_id", "msg_id"], order=["attempt", "started_at", "outcome_id"])
-    got = {(r.run_id, r.msg_id): (r.outcome_id, r.status) for r in first.collect()}
+    first = first.collect()
+    got = {(r.run_id, r.msg_id): (r.outcome_id, r.status) for r in first}
     assert got == {(1, 10): (101, "success"), (1, 11): (103, "success"), (2, 10): (104, "success")}
     again = merge_upsert(spark, root, df, key=["run_id", "msg_id"], order=["attempt", "started_at", "outcome_id"])
-    assert sorted(again.collect()) == sorted(first.collect())
+    assert sorted(again.collect()) == sorted(first)
     later = spark.createDataFrame([(2, 10, 2, t0, 105, "error")], df.schema)
     merged = merge_upsert(spark, root, later, key=["run_id", "msg_id"], order=["attempt", "started_at", "outcome_id"])
     assert {(r.run_id, r.msg_id): r.outcome_id for r in merged.collect()}[(2, 10)] == 105
     assert merged.count() == 3
 
 
+def test_upsert_rewrites_only_the_folders_of_its_updates(spark, tmp_path):
+    root = tmp_path / "table"
+    rows = spark.range(200).selectExpr("id", "1 AS version", "'first' AS value")
+    merge_upsert(spark, str(root), rows, ["id"], ["version"], buckets=8)
+    files = set(root.rglob("*.parquet"))
+    update = spark.createDataFrame([(17, 2, "second")], rows.schema)
+    merged = merge_upsert(spark, str(root), update, ["id"], ["version"], buckets=8)
+    assert {f.parent for f in files - set(root.rglob("*.parquet"))} == {f.parent for f in set(root.rglob("*.parquet")) - files}
+    assert len({f.parent for f in files - set(root.rglob("*.parquet"))}) == 1
+    assert merged.count() == 200 and merged.where("value = 'second'").collect()[0].id == 17
+
+
 def test_file_order_runs_file_by_file(spark, tmp_path):
     folder = tmp_path / "t"
     spark.createDataFrame([(i,) for i in range(5)], "v long").coalesce(1).write.parquet(str(folder / "a"))
@@ -38,4 +51,5 @@ def test_file_order_runs_file_by_file(spark, tmp_path):
     df = spark.read.parquet(str(folder / "a"), str(folder / "b"))
     ordered = [r.v for r in with_file_order(df).orderBy("_pos").collect()]
     assert ordered == list(range(9))
+    assert sorted(r._pos for r in with_file_order(df).collect()) == list(range(9))
     assert with_file_order(df).select(F.countDistinct("_pos")).first()[0] == 9

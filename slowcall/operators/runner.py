@@ -172,6 +172,12 @@ def is_coroutine_function(fn: Callable) -> bool:
     return inspect.iscoroutinefunction(fn) or inspect.iscoroutinefunction(getattr(fn, "__call__", None))
 
 
+async def call_within(fn: Callable, args: tuple, timeout_ms: int | None) -> Outcome:
+    """The outcome of one call of a blocking or coroutine function."""
+    call = _call_async if is_coroutine_function(fn) else _call_blocking
+    return await call(fn, args, None if timeout_ms is None else timeout_ms / 1000.0)
+
+
 class CallWindow:
     """The calls of one task: at most ``capacity`` at once, sliding over all rows it is fed.
 
@@ -183,8 +189,7 @@ class CallWindow:
         if capacity < 1:
             raise ValueError("capacity must be at least 1")
         self.fn, self.capacity, self.ordered = fn, capacity, ordered
-        self.call = _call_async if is_coroutine_function(fn) else _call_blocking
-        self.timeout_s = None if timeout_ms is None else timeout_ms / 1000.0
+        self.timeout_ms = timeout_ms
         self._started = self._handed_out = 0
         self._running: dict[int, tuple[Any, asyncio.Task]] = {}
         self._done: dict[int, tuple[Any, Outcome]] = {}
@@ -226,7 +231,7 @@ class CallWindow:
             while self._full():
                 self._note(await self._finished.get())
             i = self._started
-            task = asyncio.ensure_future(self.call(self.fn, args, self.timeout_s))
+            task = asyncio.ensure_future(call_within(self.fn, args, self.timeout_ms))
             task.add_done_callback(lambda _, i=i: self._finished.put_nowait(i))
             self._running[i] = tag, task
             self._started += 1

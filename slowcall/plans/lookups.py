@@ -1,4 +1,4 @@
-"""Jobs that call once for what many rows share: a customer's orders, the copies of a landed file."""
+"""Jobs that call once for what many rows share: a customer's orders, the copies of a landed file, a key's day."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowcall.operators import calls as C
+from slowcall.operators.cache import cached_map
 from slowcall.plans.calls import DEFAULT_DEADLINE_MS, WIDE_CAPACITY, deadline_service
 from slowcall.plans.service import CustomerService
 from slowcall.session import use_utc, work_dir
@@ -60,6 +61,17 @@ def landed_files_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_cache_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message with an answer for its key, which is asked for until it comes and then serves the rest of the day."""
+    use_utc(spark)
+    requests = read_table(spark, tables_dir, "call_requests").select("msg_id", "key", "cost_ms", "arrived_at").distinct()
+    return cached_map(
+        requests.withColumn("day", F.to_date("arrived_at")), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
+        group=["key", "day"], time="arrived_at", id_col="msg_id", root=work_dir(spark, "daily-cache"),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=spark.sparkContext.defaultParallelism,
+    )
+
+
 # Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
 ORDERS_CUSTOMER_LOOKUP_JOB_SQL = """
@@ -84,3 +96,18 @@ SELECT file_name, nullif(original, file_name), n,
        CASE WHEN original = file_name THEN count(*) FILTER (WHERE cost >= 1000) ELSE 0 END
 FROM o JOIN c USING (file_name) GROUP BY file_name, original, n
 """
+
+DAILY_CACHE_ENRICH_JOB_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, key, cost_ms, arrived_at FROM call_requests),
+f AS (
+  SELECT *, {'at': arrived_at, 'id': msg_id, 'cost': cost_ms} AS own,
+         min(CASE WHEN key IS NOT NULL AND cost_ms BETWEEN 0 AND 999 THEN own END)
+           OVER (PARTITION BY key, CAST(arrived_at AS DATE)) AS good
+  FROM m)
+SELECT msg_id, good IS NULL OR own <= good AS called,
+       CASE WHEN own >= good THEN 'success' WHEN key IS NULL OR cost_ms IS NULL OR cost_ms < 0 THEN 'error' ELSE 'timeout' END,
+       CASE WHEN own >= good THEN good.id END,
+       CASE WHEN own >= good THEN '[' || repeat(' ', greatest(0, 6 - length(key))) || key || ' | '
+           || repeat(' ', greatest(0, 6 - length(CAST(good.cost AS VARCHAR)))) || good.cost || ']' END
+FROM f
+"""

@@ -93,6 +93,12 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     return met.select(F.col("a.simhash").alias("a"), F.col("b.simhash").alias("b"))
 
 
+def _linked(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``component``, shared by fingerprints linked over ``max_bits`` bits at most, to distinct ``simhash`` values."""
+    parts = connected_components(near_pairs(distinct.select("simhash"), max_bits)).withColumnRenamed("node", "simhash")
+    return distinct.join(parts, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``(doc_id, simhash, component_id)``: groups linked by fingerprints ``max_bits`` bits apart at most.
 
@@ -102,10 +108,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     unless it has no other.
     """
     prints = stored(with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash"), "simhash")
-    distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    parts = connected_components(near_pairs(distinct.select("simhash"), max_bits)).withColumnRenamed("node", "simhash")
-    placed = distinct.join(parts, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    placed = _linked(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")), max_bits)
     named = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     return prints.join(placed.join(named, "component").select("simhash", "component_id"), "simhash").select(
         "doc_id", "simhash", "component_id"
     )
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Exactly one row of each near-duplicate group, the one with the least ``doc_id``.
+
+    Rows are told apart by a key of their own, so ids may repeat or be missing. A
+    row without an id stays only if no row of its group has one.
+    """
+    # the key depends on how rows are read, so it is written once, together with the rows
+    keyed = with_fingerprint(docs, shingle_words, "simhash_").withColumn("row_", F.monotonically_increasing_id())
+    rows = stored(keyed, "rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_")
+    placed = _linked(rows.groupBy(F.col("simhash_").alias("simhash")).agg(F.min(order).alias("first")), max_bits)
+    kept = placed.groupBy("component").agg(F.min("first").alias("first")).select("first.row_")
+    return rows.join(kept, "row_", "left_semi").select(docs.columns)

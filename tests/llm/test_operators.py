@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from slowcall.llm import byte_model, fingerprints, mixing, nearest, packing, pii, quality, simhash, token_counts, urls
 from slowcall.session import ship_package
 
@@ -82,6 +83,18 @@ def test_simhash_groups_equal_brute_force(docs, rows, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = np.random.default_rng(8)
+    a, b, c, d, e, f = (" ".join(f"w{n}" for n in rng.integers(0, 9999, 300)) for _ in range(6))
+    # made-up rows: missing ids, a row that is there twice, and an id shared by different texts
+    made = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, e), (9, e), (8, e), (3, f), (4, f), (5, None), (None, "")]
+    table = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in made], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each(spark, table.repartition(3), "")
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, a), (None, b), (7, c), (7, d), (8, e), (3, f), (5, None)])
+    assert corpus_pipeline.keep_one_of_each(spark, table.limit(0), "").count() == 0
+
+
 def test_near_pairs_finds_every_pair(spark):
     rng = np.random.default_rng(5)
     base = rng.integers(-(2**63), 2**63 - 1, 60)

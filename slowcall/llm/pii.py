@@ -33,7 +33,7 @@ GENERATORS = (
     ("phone", re.compile(r"\(?\b[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}\b")),
     ("card", re.compile(r"\b[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}\b")),
     ("id", re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b|\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")),
-    ("secret", re.compile(r"\b[A-Za-z0-9_/+=-]{20,200}")),
+    ("secret", re.compile(r"\b[A-Za-z0-9_/+=-]{20,}")),
 )
 #: What tells that a text may hold a candidate of any generator.
 _HINT = re.compile(r"[0-9]{3}|@|[(\[]at[)\]]|[A-Za-z0-9_/+=-]{20}")
@@ -82,6 +82,14 @@ def candidates(text: str) -> list[Span]:
     return [(*m.span(), kind) for kind, form in GENERATORS for m in form.finditer(text)]
 
 
+def _apart(text: str, candidate: Span, strict: Span) -> bool:
+    """Whether a candidate is free of a strict span, or a secret in which that is a run of digits between letters."""
+    (start, end, kind), (s, e, _) = candidate, strict
+    if e <= start or end <= s:
+        return True
+    return kind == "secret" and start <= s and e <= end and (text[max(s - 1, start) : s].isalpha() or text[e : min(e + 1, end)].isalpha())
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format and context of a candidate as numbers."""
     start, end, kind = span
@@ -118,6 +126,8 @@ def _example(rng: np.random.Generator) -> tuple[str, int]:
         lambda: pick("SSN ", "social security ", word + " ") + f"{some(d, 3)}-{some(d, 2)}-{some(d, 4)}",
         lambda: pick("IBAN ", "account ", word + " ") + pick("DE", "FR", "GB", "ES") + some(d, 18),
         lambda: pick("token", "api_key", "secret", "password") + pick(' = "', ": ", "=") + pick(some(hexes, 40), some(mixed, 32)),
+        # longer than any checksum, so private without a telling word too
+        lambda: pick("token", "api_key", "secret", word) + pick(' = "', ": ", "=", " ") + some(pick(hexes, mixed), int(rng.integers(130, 1500))),
         lambda: pick("mail ", "contact ", word + " ") + f"{word}{pick(' (at) ', ' [at] ', '(at)')}mail{pick('.', ' (dot) ')}com",
         lambda: pick("card ", "credit card ", "visa ") + " ".join(some(d, 4) for _ in range(4)),
     ]
@@ -130,6 +140,8 @@ def _example(rng: np.random.Generator) -> tuple[str, int]:
         lambda: pick("=", "-", "_") * int(rng.integers(20, 60)),
         lambda: pick("page ", "total ", word + " ") + f"{some(d, 2)} {some(d, 3)} {some(d, 3)}",
         lambda: "-".join(some("abcdefghilmnoprstu", 5) for _ in range(6)),
+        lambda: "-".join(some("abcdefghilmnoprstu", 5) for _ in range(int(rng.integers(20, 200)))),
+        lambda: pick("=", "-", "_", word, word + "-", some("ACGT", 20)) * int(rng.integers(60, 300)),
     ]
     label = int(rng.random() < 0.5)
     options = private if label else harmless
@@ -144,10 +156,13 @@ class SpanModel:
     cutoff: float
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
-        """Base spans, and all spans: a selected candidate joins if it overlaps none that is surer."""
+        """Base spans, and all spans: a selected candidate joins if it overlaps none that is surer.
+
+        Digits within a long key can pass for a card number; the whole key joins beside them.
+        """
         base = base_spans(text)
         taken = list(base)
-        proposed = [c for c in candidates(text) if not any(s < c[1] and c[0] < e for s, e, _ in base)]
+        proposed = [c for c in candidates(text) if all(_apart(text, c, b) for b in base)]
         if proposed:
             sure = self.trees.probability(np.array([features(text, c) for c in proposed], float))
             ends: list[Span] = []

@@ -170,6 +170,21 @@ def test_personal_data_is_found_and_clean_text_left_alone(spark):
     assert [found[i].clean for i in (2, 3, 4)] == texts[2:] and found[4].f.spans == ""
 
 
+def test_secrets_of_any_length_are_redacted_whole():
+    # made-up keys that open nothing
+    rng = np.random.default_rng(4)
+    hexes, mixed = "0123456789abcdef", "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    model = pii.fit_spans()
+    for size in (40, 199, 201, 320, 1000, 5000):
+        for letters in (hexes, mixed):
+            for digits in ("", "f4111111111111111a"):  # passes for a card number
+                key = "".join(rng.choice(list(letters), size)) + digits + "".join(rng.choice(list(letters), 20))
+                text = f'api token = "{key}" end'
+                assert (13, 13 + len(key), "secret") in model.spans(text)[1], (size, letters, digits)
+    for text in ("=" * 500, "la" * 300, "calm-river-" * 40):
+        assert model.spans(f"see {text} end")[1] == []
+
+
 def test_scores_are_probabilities_and_counts_are_exact(spark, docs, rows, empty):
     found = byte_model.score_texts(docs, F.col("doc_id") % 5 == 0).collect()
     train = Counter(w for i, t, *_ in rows if i % 5 for w in [*(t or "").encode().lower().split(), b""])

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-SLOTS = 16
+#: An edit of a third of a text leaves about a fourth of the slots as they are; with 64, some practically always stay.
+SLOTS = 64
 #: Ids that one block of neighbouring documents spans at least.
 BLOCK = 256
 #: Bound on the number of blocks, whose first documents are broadcast.
@@ -64,13 +65,19 @@ def order_minhash(text: Column, k: int = 2, slots: int = SLOTS) -> Column:
         def least(first: Column) -> Column:
             a, b = F.get(dealt, first), F.get(dealt, first + 1)
             both = F.when(a["at"] < b["at"], F.xxhash64(a["g"], b["g"])).otherwise(F.xxhash64(b["g"], a["g"]))
-            return F.when(a["slot"] == b["slot"], both).when(first.isNotNull(), F.xxhash64(a["g"]))
+            return F.when(a["slot"] == b["slot"], both).otherwise(F.xxhash64(a["g"]))
 
         def filled(begins: Column) -> Column:
-            def place(slot: Column) -> Column:
-                return F.get(F.filter(begins, lambda i: F.get(dealt, i)["slot"] == slot), F.lit(0))
+            def slot(at: Column) -> Column:
+                return F.coalesce(F.get(dealt, at)["slot"], F.lit(-1))
 
-            return F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: _let(place(slot), least))
+            def empty(after: Column, before: Column) -> Column:
+                return F.array_repeat(F.lit(None).cast("long"), before - after - 1)
+
+            def place(first: Column, n: Column) -> Column:
+                return F.concat(empty(slot(F.get(begins, n - 1)), slot(first)), F.array(least(first)))
+
+            return F.concat(F.flatten(F.transform(begins, place)), empty(slot(F.size(dealt) - 1), F.lit(slots)))
 
         return _let(starts(dealt, "slot"), filled)
 

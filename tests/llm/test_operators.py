@@ -239,6 +239,14 @@ def test_fingerprints_see_order_and_edits(spark, docs, rows):
     assert same == 1 and moved < edited
 
 
+def test_edited_texts_stay_alike(spark):
+    rng = np.random.default_rng(6)
+    made = [(i, " ".join(f"w{n}" for n in rng.integers(0, 5000, 150))) for i in range(2000)]
+    found = fingerprints.edit_fingerprints(spark.createDataFrame(made, "doc_id long, text string").repartition(8))
+    unlike, unrelated = found.agg(F.count_if(F.col("near_edited") == 0), F.avg("near_next")).first()
+    assert unlike == 0 and unrelated < 0.01
+
+
 def test_url_rules_and_model(spark):
     made = [(f"http://{'casino-x-' if i % 4 == 0 else 'news'}{i}.example.org/en/{i}", i % 4 == 0) for i in range(600)]
     labelled = spark.createDataFrame(made, "url string, blocked boolean")

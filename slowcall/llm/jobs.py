@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from slowcall.llm import (
     byte_model,
+    clustering,
+    contamination,
     fingerprints,
+    infill,
     mixing,
     nearest,
     packing,
@@ -100,3 +104,38 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under models of nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return byte_model.score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: line and code-point counts, and digests of the text and its restored form."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = infill.fill_in_middle(docs, F.concat(F.lit("7:"), F.col("doc_id").cast("string"))).select("doc_id", "infill.*")
+    again = infill.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(again, 256).alias("restored_sha256"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids of every vector, after three rounds."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", clustering.scaled(F.col("embedding"), 64).alias("vector"))
+    found, centroids = clustering.cluster(vectors, F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256))
+    digests = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = spark.createDataFrame(digests, "cluster int, centroid string").join(sums, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(W.partitionBy()).alias("inertia"),
+        F.sha2("centroid", 256).alias("centroid_sha256"),
+    )
+    return found.join(F.broadcast(clusters), "cluster").select(  # a row for each centroid
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is in the benchmark, and in how many of its items."""
+    found = contamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -146,7 +146,8 @@ def test_contamination_equals_brute_force(spark):
     texts = [some(int(rng.integers(1, 60))) for _ in range(40)]
     for _ in range(120):  # made-up texts around parts of items, as long as a passage, or a word shorter or longer
         body = words_of(items[rng.integers(30)][1])
-        at, n = int(rng.integers(0, len(body))), int(rng.integers(8, 13))
+        n = int(rng.integers(8, 13))
+        at = int(rng.integers(0, max(len(body) - n, 0) + 1))
         loud = re.sub("[a-z]", lambda m: m[0].upper(), "-".join(body[at : at + n]))
         texts.append(f"{some(int(rng.integers(0, 20)))} q{rng.integers(9)} {loud} end")
     texts += [" ".join(t for _, t in items if t), "only three words", "only three", "LONELY", None, "", "!?", "same " * 5000]

@@ -26,6 +26,7 @@ filter and select before calling.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
@@ -36,11 +37,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from slowcall.operators.runner import CallWindow
+from slowcall.operators.limits import AdaptiveCapacity, share
+from slowcall.operators.runner import CallWindow, Hedge, is_coroutine_function
 from slowcall.session import ship_package
 
 OUTCOME_FIELDS = ["status", "value", "error_type", "error_message", "elapsed_ms"]
 POSITION_FIELDS = ["call_task", "call_pos", "call_seq"]
+#: How a row was called, beside its outcome.
+TRACE_TYPE = "task int, started_at timestamp, in_flight int, end_no long, limit_after int, n_calls int, answered_by int"
 
 
 def _as_type(t: T.DataType | str) -> T.DataType:
@@ -90,26 +94,46 @@ def guarded_map(
     inputs: Sequence[str],
     keep: Sequence[str] | None = None,
     timeout_ms: int | None = 1000,
-    capacity: int = 1,
+    capacity: int | AdaptiveCapacity = 1,
     ordered: bool = True,
     partitions: int | None = None,
     lanes: int = 1,
+    isolated: bool = False,
+    max_rate: int | None = None,
+    hedge: Hedge | None = None,
     positions: bool = False,
+    trace: bool = False,
     outcome_col: str = "outcome",
 ) -> DataFrame:
     """Call ``fn(*inputs)`` on every row and add its outcome as a struct column.
 
     ``fn`` may be a plain (blocking) function or a coroutine function; a hung
-    coroutine is cancelled at the deadline, a hung blocking call is abandoned.
-    A task runs ``lanes`` callers side by side, each with up to ``capacity``
-    calls in flight, so the service sees at most tasks * lanes * capacity calls.
+    coroutine is cancelled at the deadline. A hung blocking call is abandoned, or
+    killed if calls are ``isolated`` in processes of their own.
+    A task has up to ``capacity`` calls in flight, times ``lanes`` if it stands for
+    several callers, so the service sees at most tasks * lanes * capacity calls.
+    With an :class:`AdaptiveCapacity` each task finds its own number.
+    ``max_rate`` bounds the calls that start in any second, over all of the
+    ``partitions`` tasks together: each task has its fixed share, so the bound
+    needs no coordination and holds however many run at once. A task that is run
+    again lets its first second pass. Speculative execution would run tasks twice
+    at a time; keep it off.
+    With a :class:`Hedge`, slow calls get a second one beside them.
     ``keep`` names the columns returned beside the outcome (default: all).
     With ``positions`` the result also holds ``call_task`` (partition),
     ``call_pos`` (input position within the task) and ``call_seq`` (emission
     position within the task), which make the emission order checkable.
+    With ``trace`` it holds a struct ``call``: the task, when the call started,
+    the task's rows in flight then, the call's number in order of ending, the limit
+    of calls in flight after it, and how many calls the row had and which answered.
     """
-    if capacity < 1 or lanes < 1:
+    adaptive = isinstance(capacity, AdaptiveCapacity)
+    if lanes < 1 or (capacity.most if adaptive else capacity) < 1:
         raise ValueError("capacity and lanes must be at least 1")
+    if isolated and (is_coroutine_function(fn) or hedge is not None):
+        raise ValueError("only blocking functions without a second call can be isolated")
+    if max_rate is not None and (hedge is not None or not partitions or partitions > max_rate):
+        raise ValueError("a rate needs a number of tasks, no more than calls a second, and no second calls")
     ship_package(df.sparkSession)
     keep = list(df.columns if keep is None else keep)
     in_cols = list(inputs)
@@ -126,6 +150,8 @@ def guarded_map(
             T.StructField("call_pos", T.LongType(), False),
             T.StructField("call_seq", T.LongType(), False),
         ]
+    if trace:
+        fields.append(T.StructField("call", _as_type(TRACE_TYPE), False))
     out_schema = T.StructType(fields)
     arrow_outcome = pa.struct(
         [
@@ -172,11 +198,19 @@ def guarded_map(
                         pa.array(range(emitted, emitted + n), pa.int64()),
                     ]
                     names += POSITION_FIELDS
+                if trace:
+                    arrays.append(_traced(task, outcomes))
+                    names.append("call")
                 emitted += n
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
         first = 0
-        with CallWindow(fn, timeout_ms=timeout_ms, capacity=capacity * lanes, ordered=ordered) as calls:
+        if max_rate is not None and ctx is not None and ctx.attemptNumber():
+            time.sleep(1)  # calls of the earlier attempt may have just started
+        with CallWindow(
+            fn, timeout_ms=timeout_ms, capacity=capacity if adaptive else capacity * lanes, ordered=ordered, isolated=isolated,
+            rate=None if max_rate is None else share(max_rate, partitions, task), hedge=hedge,
+        ) as calls:
             for batch in batches:
                 cols = [batch.column(c).to_pylist() for c in in_cols]
                 args = zip(*cols, strict=True) if cols else [()] * batch.num_rows
@@ -187,6 +221,20 @@ def guarded_map(
     return src.mapInArrow(call_partition, out_schema)
 
 
+def _traced(task: int, outcomes: Sequence) -> pa.StructArray:
+    traces = [o.trace for o in outcomes]
+    columns = {
+        "task": pa.array([task] * len(traces), pa.int32()),
+        "started_at": pa.array([t.started_us for t in traces], pa.timestamp("us", "UTC")),
+        "in_flight": pa.array([t.in_flight for t in traces], pa.int32()),
+        "end_no": pa.array([t.end_no for t in traces], pa.int64()),
+        "limit_after": pa.array([t.limit_after for t in traces], pa.int32()),
+        "n_calls": pa.array([t.n_calls for t in traces], pa.int32()),
+        "answered_by": pa.array([t.answered_by for t in traces], pa.int32()),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
 def _typed(outcomes: Sequence, value_arrow: pa.DataType) -> Sequence:
     """Outcomes whose values all fit the declared type; a value that does not becomes an error.
 

@@ -13,8 +13,9 @@ The deadline starts when the call starts, not when the row is queued, so a hung
 call never makes a later call time out.  Coroutine functions are cancelled at
 the deadline.  Blocking functions run on daemon threads; a thread whose call
 timed out is replaced, and taken back once the call returns.  A call that never
-returns keeps its thread until the worker process ends, so services that hang
-for good are better called by coroutines.
+returns keeps its thread until the worker process ends, so blocking functions
+that hang for good should be ``isolated``: they then run in processes, which are
+killed at the deadline (see :mod:`slowcall.operators.isolated`).
 
 Calls start in input order, and at most ``capacity`` of them wait at once.  In
 ordered mode finished results are held back until every earlier row is done,
@@ -33,18 +34,48 @@ import queue
 import threading
 import time
 from collections.abc import Callable, Coroutine, Iterable
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+from slowcall.operators.isolated import CallProcesses
+from slowcall.operators.limits import AdaptiveCapacity, Clock, Pace
+
 #: Rows that calls may start ahead of the oldest call still waiting.
 MOST_AHEAD = 50_000
 
 
+class Trace(NamedTuple):
+    """How a row was called: when, beside how many others, and what its end changed."""
+
+    started_us: int
+    in_flight: int
+    end_no: int = 0
+    limit_after: int = 0
+    n_calls: int = 1
+    answered_by: int | None = None
+
+
 class Outcome(NamedTuple):
     status: str
     value: Any
     error_type: str | None
     error_message: str | None
     elapsed_ms: int
+    #: Calls made for the row, and which of them answered.
+    n_calls: int = 1
+    answered_by: int | None = None
+    trace: Trace | None = None
+
+
+@dataclass(frozen=True)
+class Hedge:
+    """A second call where the first has not answered after ``after_ms``; the first answer of either counts.
+
+    It goes to ``fn``, such as a client of another replica, or by default to the same function.
+    """
+
+    after_ms: int
+    fn: Callable | None = None
 
 
 class CallStopped(BaseException):
@@ -137,10 +168,12 @@ async def _call_async(fn: Callable, args: tuple, timeout_s: float | None) -> Out
 
     start = time.monotonic()
     task = asyncio.ensure_future(timed())
-    if not await _await_deadline(task, start, timeout_s):
+    try:
+        if not await _await_deadline(task, start, timeout_s):
+            return _late(start, time.monotonic(), timeout_s)
+        return _ended(task, start, ends[0] if ends else time.monotonic(), timeout_s)
+    finally:
         task.cancel()
-        return _late(start, time.monotonic(), timeout_s)
-    return _ended(task, start, ends[0] if ends else time.monotonic(), timeout_s)
 
 
 async def _call_blocking(fn: Callable, args: tuple, timeout_s: float | None) -> Outcome:
@@ -152,6 +185,51 @@ async def _call_blocking(fn: Callable, args: tuple, timeout_s: float | None) ->
     return _ended(fut, start, call.finished, timeout_s)
 
 
+async def _call_isolated(processes: CallProcesses, args: tuple, timeout_s: float | None) -> Outcome:
+    process = await processes.take()  # the deadline counts from when the process is ready
+    start = time.monotonic()
+    reply = asyncio.ensure_future(processes.ask(process, args))
+    try:
+        if not await _await_deadline(reply, start, timeout_s):
+            await asyncio.wait({reply}, timeout=0.001)  # an answer may have come in without being read yet
+            if not reply.done():
+                return _late(start, time.monotonic(), timeout_s)
+        answer = reply.result()
+    finally:
+        if not reply.done():
+            reply.cancel()
+            processes.end(process)
+    if late := _late(start, answer.finished, timeout_s):
+        return late
+    elapsed = int((answer.finished - start) * 1000)
+    if answer.error is not None:
+        return Outcome("error", None, *answer.error, elapsed)
+    return Outcome("success", answer.value, None, None, elapsed)
+
+
+async def _call_hedged(first: Coroutine, second: Callable[[float], Coroutine], after_s: float, timeout_s: float | None) -> Outcome:
+    """The first answer of two calls, the second of which starts when the first is slow."""
+    start = time.monotonic()
+    calls = [asyncio.ensure_future(first)]
+    try:
+        await asyncio.wait(calls, timeout=after_s)
+        if not calls[0].done():
+            left = None if timeout_s is None else max(start + timeout_s - time.monotonic(), 0)
+            calls.append(asyncio.ensure_future(second(left)))
+        waiting = set(calls)
+        while waiting:
+            done, waiting = await asyncio.wait(waiting, return_when=asyncio.FIRST_COMPLETED)
+            answers = [(i, c.result()) for i, c in enumerate(calls, 1) if c in done and c.result().status != "timeout"]
+            if answers:
+                i, outcome = answers[0]
+                elapsed = int((time.monotonic() - start) * 1000) if i > 1 else outcome.elapsed_ms
+                return outcome._replace(n_calls=len(calls), answered_by=i, elapsed_ms=elapsed)
+        return calls[0].result()._replace(n_calls=len(calls))
+    finally:
+        for call in calls:
+            call.cancel()
+
+
 def _ended(fut: asyncio.Future, start: float, finished: float, timeout_s: float | None) -> Outcome:
     """The outcome of a finished call, by when it finished and not by when that was noticed."""
     elapsed = int((finished - start) * 1000)
@@ -179,21 +257,37 @@ async def call_within(fn: Callable, args: tuple, timeout_ms: int | None) -> Outc
 
 
 class CallWindow:
-    """The calls of one task: at most ``capacity`` at once, sliding over all rows it is fed.
+    """The calls of one task: at most ``capacity`` rows at once, sliding over all rows it is fed.
 
     Calls run on an event loop in a thread of its own, so they go on while the
-    task reads its next rows or writes finished ones.
+    task reads its next rows or writes finished ones. ``rate`` bounds the calls
+    that start in any second.
     """
 
-    def __init__(self, fn: Callable, *, timeout_ms: int | None, capacity: int = 1, ordered: bool = True):
-        if capacity < 1:
+    def __init__(
+        self,
+        fn: Callable,
+        *,
+        timeout_ms: int | None,
+        capacity: int | AdaptiveCapacity = 1,
+        ordered: bool = True,
+        isolated: bool = False,
+        rate: int | None = None,
+        hedge: Hedge | None = None,
+    ):
+        self._adaptive = capacity if isinstance(capacity, AdaptiveCapacity) else None
+        self._limit = 1 if self._adaptive else capacity
+        if self._limit < 1:
             raise ValueError("capacity must be at least 1")
-        self.fn, self.capacity, self.ordered = fn, capacity, ordered
-        self.timeout_ms = timeout_ms
-        self._started = self._handed_out = 0
-        self._running: dict[int, tuple[Any, asyncio.Task]] = {}
+        self.fn, self.ordered, self.timeout_ms, self.hedge = fn, ordered, timeout_ms, hedge
+        self._clock = Clock()
+        self._pace = None if rate is None else Pace(rate, self._clock)
+        self._started = self._handed_out = self._ended = 0
+        self._running: dict[int, tuple[Any, asyncio.Task, Trace]] = {}
         self._done: dict[int, tuple[Any, Outcome]] = {}
         self._finished: asyncio.Queue[int] = asyncio.Queue()
+        # processes are forked before there are threads
+        self._processes = CallProcesses(fn) if isolated else None
         self._loop = asyncio.new_event_loop()
         self._thread = threading.Thread(target=self._loop.run_forever, daemon=True, name="slowcall-loop")
         self._thread.start()
@@ -206,6 +300,8 @@ class CallWindow:
         self._loop.call_soon_threadsafe(self._loop.stop)
         self._thread.join()
         self._loop.close()
+        if self._processes:
+            self._processes.close()
 
     def feed(self, rows: Iterable[tuple[Any, tuple]]) -> list[tuple[Any, Outcome]]:
         """Start a call for each row, a tag and its arguments; return finished calls by tag.
@@ -224,27 +320,49 @@ class CallWindow:
     def _full(self) -> bool:
         if not self._running:
             return False
-        return len(self._running) >= self.capacity or self._started - next(iter(self._running)) >= MOST_AHEAD
+        return len(self._running) >= self._limit or self._started - next(iter(self._running)) >= MOST_AHEAD
 
     async def _feed(self, rows: Iterable[tuple[Any, tuple]]) -> list[tuple[Any, Outcome]]:
         for tag, args in rows:
             while self._full():
                 self._note(await self._finished.get())
-            i = self._started
-            task = asyncio.ensure_future(call_within(self.fn, args, self.timeout_ms))
+            if self._pace:
+                while (wait := self._pace.wait()) > 0:
+                    await asyncio.sleep(wait)
+            i, now = self._started, self._pace.start() if self._pace else self._clock.now()
+            task = asyncio.ensure_future(self._call(args))
             task.add_done_callback(lambda _, i=i: self._finished.put_nowait(i))
-            self._running[i] = tag, task
+            self._running[i] = tag, task, Trace(now, len(self._running) + 1)
             self._started += 1
         return self._hand_out()
 
+    async def _call(self, args: tuple) -> Outcome:
+        timeout_s = None if self.timeout_ms is None else self.timeout_ms / 1000.0
+
+        def once(fn: Callable, timeout_s: float | None) -> Coroutine:
+            if self._processes:
+                return _call_isolated(self._processes, args, timeout_s)
+            return (_call_async if is_coroutine_function(fn) else _call_blocking)(fn, args, timeout_s)
+
+        if self.hedge is None:
+            return await once(self.fn, timeout_s)
+        second = self.hedge.fn or self.fn
+        return await _call_hedged(once(self.fn, timeout_s), lambda left: once(second, left), self.hedge.after_ms / 1000.0, timeout_s)
+
     async def _rest(self) -> list[tuple[Any, Outcome]]:
         while self._running:
             self._note(await self._finished.get())
         return self._hand_out()
 
     def _note(self, i: int) -> None:
-        tag, task = self._running.pop(i)
-        self._done[i] = tag, task.result()
+        tag, task, trace = self._running.pop(i)
+        outcome = task.result()
+        self._ended += 1
+        if self._adaptive:
+            self._limit = self._adaptive.after(self._limit, outcome.status)
+        answered_by = outcome.answered_by or (None if outcome.status == "timeout" else 1)
+        trace = trace._replace(end_no=self._ended, limit_after=self._limit, n_calls=outcome.n_calls, answered_by=answered_by)
+        self._done[i] = tag, outcome._replace(trace=trace)
 
     def _hand_out(self) -> list[tuple[Any, Outcome]]:
         while not self._finished.empty():

@@ -38,7 +38,7 @@ CALL_TASKS = 4
 DEFAULT_RUN = 8
 RETRY_DEADLINES_MS = (1000, 2000, 4000)
 STRATEGY_DEADLINES_MS = (100, 500)
-# Callers that each task of the comparison runs side by side.
+# Callers that each task of the comparison stands for; it multiplies the calls in flight.
 STRATEGY_LANES = 20
 
 RECORD = ["msg_id", "key", "cost_ms", "ts"]
@@ -54,7 +54,8 @@ def client_timeout_service() -> StandInService:
     return StandInService(client_timeout_ms=CLIENT_TIMEOUT_MS)
 
 
-def _tasks(spark: SparkSession) -> int:
+def call_tasks(spark: SparkSession) -> int:
+    """Tasks that make calls: one for each core."""
     return spark.sparkContext.defaultParallelism
 
 
@@ -78,7 +79,7 @@ def try_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record called with only the client's own timeout; exceptions kept as data."""
     called = C.try_map(
         _records(spark, tables_dir), client_timeout_service(), inputs=["key", "cost_ms"], keep=["key"],
-        partitions=_tasks(spark),
+        partitions=call_tasks(spark),
     )
     return _flat(called, "key")
 
@@ -87,7 +88,7 @@ def timeout_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deadline map: 1000 ms deadline, only the outcome, input order within each task."""
     called = C.timeout_map(
         _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -97,7 +98,7 @@ def timeout_keyed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = tables.project_keyed(_requests(spark, tables_dir), columns=["key", "cost_ms", "ts"])
     called = C.timeout_keyed_map(
         keyed, RecordService(deadline_service(DEFAULT_DEADLINE_MS)), key="key", value="record",
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -106,7 +107,7 @@ def timeout_map_keep_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deadline map keeping every request column beside the outcome, so failures can be traced."""
     called = C.timeout_map_keep_input(
         _requests(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, ordered=False, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, ordered=False, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -115,7 +116,7 @@ def timeout_map_paired(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2000 ms deadline map whose success value pairs the record with the result."""
     called = C.timeout_map_paired(
         _records(spark, tables_dir), deadline_service(2000), inputs=["key", "cost_ms"], record_cols=RECORD,
-        timeout_ms=2000, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=2000, capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -124,7 +125,7 @@ def async_map_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten calls in flight per task under a 1000 ms deadline, input order within each task."""
     called = C.async_map_ordered(
         _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
-        keep=RECORD, timeout_ms=DEFAULT_DEADLINE_MS, capacity=ASYNC_CAPACITY, partitions=_tasks(spark),
+        keep=RECORD, timeout_ms=DEFAULT_DEADLINE_MS, capacity=ASYNC_CAPACITY, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -133,7 +134,7 @@ def async_map_unordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten calls in flight per task under a 1000 ms deadline, completion order within each task."""
     called = C.async_map_unordered(
         _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
-        keep=RECORD, timeout_ms=DEFAULT_DEADLINE_MS, capacity=ASYNC_CAPACITY, partitions=_tasks(spark),
+        keep=RECORD, timeout_ms=DEFAULT_DEADLINE_MS, capacity=ASYNC_CAPACITY, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -166,7 +167,7 @@ def call_parallelism(spark: SparkSession, tables_dir: str, tasks: int = CALL_TAS
 def _call_default(df: DataFrame, spark: SparkSession, keep: list[str]) -> DataFrame:
     called = C.guarded_map(
         df, deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"], keep=keep,
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, ordered=False, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, ordered=False, partitions=call_tasks(spark),
     )
     return C.flatten_outcome(called)
 
@@ -231,7 +232,7 @@ def retry_failed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     for rnd, deadline in enumerate(RETRY_DEADLINES_MS, start=1):
         called = C.guarded_map(
             pending, deadline_service(deadline), inputs=["key", "cost_ms"], keep=["msg_id", "key", "cost_ms"],
-            timeout_ms=deadline, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+            timeout_ms=deadline, capacity=WIDE_CAPACITY, ordered=False, partitions=call_tasks(spark),
         ).select("msg_id", "key", "cost_ms", F.col("outcome.status").alias("status"))
         path = f"{root}/round-{rnd}"
         write_table(called, path)
@@ -254,8 +255,8 @@ def retry_failed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strategy_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deadline map and both ten-in-flight strategies at 100 and 500 ms, compared.
 
-    Each task runs ``STRATEGY_LANES`` callers side by side, and each of them keeps
-    the strategy's number of calls in flight.
+    Each task stands for ``STRATEGY_LANES`` callers: it keeps so many times the
+    strategy's calls in flight.
 
     All six runs are written once to one table and compared from there: per
     deadline and strategy, failures and whether the multiset of
@@ -273,7 +274,7 @@ def strategy_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, opts in variants.items():
             called = C.guarded_map(
                 records, svc, inputs=["key", "cost_ms"], keep=["msg_id"], timeout_ms=d,
-                partitions=_tasks(spark), lanes=STRATEGY_LANES, **opts,
+                partitions=call_tasks(spark), lanes=STRATEGY_LANES, **opts,
             )
             runs.append(
                 called.select(
@@ -337,13 +338,13 @@ def _file_job(
         valid = tables.project_keyed(valid, columns=["key", "cost_ms"])
         called = C.timeout_keyed_map(
             valid, RecordService(deadline_service(DEFAULT_DEADLINE_MS)), key="key", value="record",
-            timeout_ms=DEFAULT_DEADLINE_MS, capacity=capacity, ordered=ordered, partitions=_tasks(spark),
+            timeout_ms=DEFAULT_DEADLINE_MS, capacity=capacity, ordered=ordered, partitions=call_tasks(spark),
         )
         line = F.concat(F.lit("("), F.col("key"), F.lit(","), _rendered(), F.lit(")"))
     else:
         called = C.guarded_map(
             valid, deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"], keep=[],
-            timeout_ms=DEFAULT_DEADLINE_MS, capacity=capacity, ordered=ordered, partitions=_tasks(spark),
+            timeout_ms=DEFAULT_DEADLINE_MS, capacity=capacity, ordered=ordered, partitions=call_tasks(spark),
         )
         line = _rendered()
     out = f"{root}/out"
@@ -401,7 +402,7 @@ def sink_audit_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "audit-fanout")
     enrich_pipeline(
         _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"], root=root,
-        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     return spark.read.parquet(f"{root}/audit")
 
@@ -411,7 +412,7 @@ def enrich_pipeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = enrich_pipeline(
         _records(spark, tables_dir), deadline_service(DEFAULT_DEADLINE_MS), inputs=["key", "cost_ms"],
         root=work_dir(spark, "enrich-pipeline"), timeout_ms=DEFAULT_DEADLINE_MS, capacity=WIDE_CAPACITY,
-        partitions=_tasks(spark),
+        partitions=call_tasks(spark),
     )
     return joined.select(*RECORD, "right_msg_id", "status", "value")
 
@@ -427,7 +428,7 @@ def generated_paired_join_job(spark: SparkSession, tables_dir: str) -> DataFrame
     records = _generated(spark, tables_dir)
     called = C.timeout_map_paired(
         records, deadline_service(2000), inputs=["key", "cost_ms"], record_cols=["key", "cost_ms", "ts"],
-        timeout_ms=2000, capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        timeout_ms=2000, capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     audit = audit_fanout(C.flatten_outcome(called), f"{root}/audit")
     unwrapped = audit.filter(F.col("status") == "success").select(
@@ -450,7 +451,7 @@ def generated_keep_input_join_job(spark: SparkSession, tables_dir: str) -> DataF
     records = _generated(spark, tables_dir)
     called = C.timeout_map_keep_input(
         records, deadline_service(3000), inputs=["key", "cost_ms"], timeout_ms=3000,
-        capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     audit = audit_fanout(C.flatten_outcome(called), f"{root}/audit")
     joined = _join_back(records, audit).select(
@@ -471,7 +472,7 @@ def window_join_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     called = C.try_map(
         records, client_timeout_service(), inputs=["key", "cost_ms"], keep=["msg_id", "key", "ts"],
-        capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     ok = C.flatten_outcome(called).filter(F.col("status") == "success")
     return _join_back(records, ok).select(
@@ -485,7 +486,7 @@ def window_join_unwrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     called = C.timeout_map_paired(
         records, deadline_service(2000), inputs=["key", "cost_ms"], record_cols=RECORD, timeout_ms=2000,
-        capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     unwrapped = called.filter(F.col("outcome.status") == "success").select(
         F.col("outcome.value.record").alias("record"), F.col("outcome.value.result").alias("result"),
@@ -504,7 +505,7 @@ def window_join_all_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     called = C.timeout_map_keep_input(
         records, deadline_service(3000), inputs=["key", "cost_ms"], timeout_ms=3000,
-        capacity=WIDE_CAPACITY, partitions=_tasks(spark),
+        capacity=WIDE_CAPACITY, partitions=call_tasks(spark),
     )
     return _join_back(records, C.flatten_outcome(called)).select(
         *[F.col(f"left.{c}").alias(c) for c in RECORD],
@@ -516,7 +517,7 @@ def window_join_all_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Expected results as SQL (DuckDB, with the tables as views), checked by the tests: the service rule as a CASE.
 
 
-def _status_sql(deadline_ms: int | None, client_timeout_ms: int | None = None) -> str:
+def status_sql(deadline_ms: int | None, client_timeout_ms: int | None = None) -> str:
     rules = ["WHEN key IS NULL OR cost_ms IS NULL OR cost_ms < 0 THEN 'error'"]
     if client_timeout_ms is not None:
         rules.append(f"WHEN cost_ms >= {client_timeout_ms} THEN 'error'")
@@ -525,7 +526,7 @@ def _status_sql(deadline_ms: int | None, client_timeout_ms: int | None = None) -
     return "CASE " + " ".join(rules) + " ELSE 'success' END"
 
 
-_RESULT_SQL = (
+RESULT_SQL = (
     "'[' || repeat(' ', greatest(0, 6 - length(key))) || key || ' | ' "
     "|| repeat(' ', greatest(0, 6 - length(CAST(cost_ms AS VARCHAR)))) || CAST(cost_ms AS VARCHAR) || ']'"
 )
@@ -533,9 +534,9 @@ _RESULT_SQL = (
 
 def _pairs_sql(deadline_ms: int | None, client_timeout_ms: int | None, where: str, select: str) -> str:
     return f"""
-WITH r AS (SELECT msg_id, key, cost_ms, ts, {_status_sql(deadline_ms, client_timeout_ms)} AS status,
+WITH r AS (SELECT msg_id, key, cost_ms, ts, {status_sql(deadline_ms, client_timeout_ms)} AS status,
                   floor(epoch_us(ts) / 2000000) AS w FROM call_requests),
-o AS (SELECT *, CASE WHEN status = 'success' THEN {_RESULT_SQL} END AS value FROM r)
+o AS (SELECT *, CASE WHEN status = 'success' THEN {RESULT_SQL} END AS value FROM r)
 SELECT {select}
 FROM o a JOIN o b ON a.key = b.key AND a.w = b.w
 WHERE {where}
@@ -571,12 +572,12 @@ WITH g AS (
 """
 
 GENERATED_PAIRED_JOIN_JOB_SQL = _GENERATED_SQL + f"""
-SELECT key, cost_ms, ts, {_RESULT_SQL} AS value FROM g WHERE cost_ms < 2000
+SELECT key, cost_ms, ts, {RESULT_SQL} AS value FROM g WHERE cost_ms < 2000
 """
 
 GENERATED_KEEP_INPUT_JOIN_JOB_SQL = _GENERATED_SQL + f"""
 SELECT key, cost_ms, ts, CASE WHEN cost_ms < 3000 THEN 'success' ELSE 'timeout' END AS status,
-       CASE WHEN cost_ms < 3000 THEN {_RESULT_SQL} END AS value
+       CASE WHEN cost_ms < 3000 THEN {RESULT_SQL} END AS value
 FROM g
 """
 

@@ -17,7 +17,7 @@ from slowcall.functions.records import source_kind
 from slowcall.operators import audit
 from slowcall.operators.audit import running_total
 from slowcall.session import use_utc, work_dir
-from slowcall.sinks.upsert import merge_upsert
+from slowcall.sinks.upsert import SnapshotTable, merge_upsert
 from slowcall.sources.tables import read_table
 
 # The run with the default 1000 ms deadline in the run table.
@@ -288,8 +288,43 @@ def merge_outcomes_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("run_id", "msg_id", "outcome_id", "attempt", "status", "value")
 
 
+def outcome_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run after run merged into a table of each message's latest outcome, and what each merge changed.
+
+    The counts come from the snapshots that the merges left behind, read after
+    the last one.
+    """
+    rows = _outcomes(spark, tables_dir).select("msg_id", "run_id", "attempt", "started_at", "outcome_id", "status", "value")
+    table = SnapshotTable(spark, f"{work_dir(spark, 'outcome-snapshots')}/outcomes")
+    runs = sorted(r.run_id for r in rows.select("run_id").distinct().collect())  # a run is a whole job, so there are few
+    for run in runs:
+        table.merge(rows.where(F.col("run_id") == run), ["msg_id"], ["run_id", "attempt", "started_at", "outcome_id"])
+    counts = "run_id long, n_stored long, n_rows long, n_success long"
+    found = spark.createDataFrame([], counts)
+    for run, version in zip(runs, table.versions(), strict=True):
+        found = found.unionByName(
+            table.read(version).agg(
+                F.lit(run).cast("long").alias("run_id"), F.count_if(F.col("run_id") == run).alias("n_stored"),
+                F.count("*").alias("n_rows"), F.count_if(F.col("status") == "success").alias("n_success"),
+            )
+        )
+    # a merge drops no message, so a snapshot has more rows than the one before by the new ones
+    new = F.col("n_rows") - F.lag("n_rows", 1, 0).over(Window.orderBy("run_id"))  # a row for each run
+    return found.select("run_id", new.alias("n_new"), (F.col("n_stored") - new).alias("n_replaced"), "n_rows", "n_success")
+
+
 # Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
+OUTCOME_SNAPSHOTS_JOB_SQL = """
+WITH r AS (SELECT DISTINCT run_id AS run FROM call_outcomes),
+s AS (SELECT run, msg_id, arg_max(status, (run_id, attempt, started_at, outcome_id)) AS status, max(run_id) AS run_id,
+             min(run_id) AS first_run
+      FROM r JOIN call_outcomes ON run_id <= run GROUP BY run, msg_id)
+SELECT run, count(*) FILTER (WHERE first_run = run), count(*) FILTER (WHERE run_id = run AND first_run < run), count(*),
+       count(*) FILTER (WHERE status = 'success')
+FROM s GROUP BY run
+"""
+
 OUTCOME_SUMMARY_SQL = """
 SELECT run_id, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) FILTER (WHERE status = 'success') AS BIGINT) AS n_success,

@@ -10,7 +10,8 @@ deadline cancels a hung request instead of leaving a thread behind.
 from __future__ import annotations
 
 import asyncio
-import math
+import signal
+import time
 
 from slowcall.functions.records import format_result_text
 
@@ -45,6 +46,31 @@ class StandInService:
         return format_result_text(key, cost_ms)
 
 
+class HangingClient:
+    """A blocking client of the same service: costs at or above ``hang_from_ms`` block it for ever, deaf to signals."""
+
+    def __init__(self, hang_from_ms: int):
+        self.hang_from_ms = hang_from_ms
+
+    def __call__(self, key: str | None, cost_ms: int | None) -> str:
+        if key is None or cost_ms is None or cost_ms < 0:
+            raise ServiceRejected(f"malformed request: key={key!r}, cost_ms={cost_ms!r}")
+        if cost_ms >= self.hang_from_ms:
+            signal.signal(signal.SIGTERM, signal.SIG_IGN)
+            while True:
+                time.sleep(3600)
+        return format_result_text(key, cost_ms)
+
+
+class BackupService:
+    """Another replica of the service, which answers requests of even cost at once and others never."""
+
+    async def __call__(self, key: str | None, cost_ms: int) -> str:
+        if cost_ms % 2:
+            await asyncio.Event().wait()
+        return format_result_text(key, cost_ms)
+
+
 class RecordService:
     """The same service called with a whole record (a dict with ``key`` and ``cost_ms``)."""
 
@@ -67,7 +93,7 @@ class EventService:
         self.slow_s = slow_s
 
     async def __call__(self, event_id: int | None, event_type: str | None) -> str:
-        if event_id is not None and int(math.fmod(event_id, 1000)) == 7:
+        if event_id is not None and event_id > 0 and event_id % 1000 == 7:
             await asyncio.sleep(self.slow_s)
         if event_type == "error":
             raise ServiceRejected(f"event {event_id} is an error event")

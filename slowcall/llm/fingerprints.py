@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 #: An edit of a third of a text leaves about a fourth of the slots as they are; with 64, some practically always stay.
 SLOTS = 64
-#: Ids that one block of neighbouring documents spans at least.
-BLOCK = 256
+#: Documents in a block of neighbours, about.
+BLOCK = 10_000
 #: Bound on the number of blocks, whose first documents are broadcast.
-MOST_BLOCKS = 65_536
+MOST_BLOCKS = 4096
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -105,26 +105,37 @@ def written(fingerprint: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def _place(value: Column, borders: list[int]) -> Column:
+    """How many sorted ``borders`` are at most ``value``, by binary search; 0 for null."""
+    all_borders, step = F.array(*map(F.lit, borders)).cast("array<long>"), 1 << len(borders).bit_length()
+    steps = F.array(*[F.lit(step >> i) for i in range(1, step.bit_length())])
+
+    def move(at: Column, by: Column) -> Column:
+        return F.when(F.get(all_borders, at + by - 1) <= value, at + by).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), move)
+
+
+def with_next(docs: DataFrame, columns: list[str], block: int = BLOCK) -> DataFrame:
     """Add a struct ``next`` of the given columns of the document that follows in descending ``doc_id``.
 
-    After the last comes the first. Blocks of neighbouring ids are sorted on
-    their own; the first document of a block is also sent to the block before.
-    Documents without an id come last.
+    After the last comes the first. Documents without an id come last. Blocks of
+    about ``block`` documents with neighbouring ids, whatever gaps those have, are
+    sorted on their own; the first document of a block is also sent to the block
+    before.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, high = low or 0, high or 0
-    width = max(BLOCK, (high - low) // (MOST_BLOCKS - 1) + 1)
-    key = F.coalesce(F.col("doc_id"), F.lit(low - 1))
-    block = F.expr(f"(coalesce(doc_id, {low - 1}L) - {low}L + {width}L) div {width}L")
-    firsts = docs.groupBy(block.alias("from")).agg(F.max(key).alias("first"))
+    blocks = min(docs.count() // block + 1, MOST_BLOCKS)
+    shares = [i / blocks for i in range(1, blocks)]
+    borders = docs.agg(F.percentile_approx("doc_id", shares, 10 * MOST_BLOCKS)).first()[0] if shares else None
+    own_block = _place(F.col("doc_id"), sorted(set(borders or [])))
+    firsts = docs.groupBy(own_block.alias("from")).agg(F.max("doc_id").alias("first"))
     around = W.orderBy(F.desc("from"))  # at most MOST_BLOCKS rows
     firsts = firsts.withColumn("to", F.coalesce(F.lag("from").over(around), F.min("from").over(W.partitionBy())))
-    own = F.struct(block.alias("block"), F.lit(False).alias("guest"))
+    own = F.struct(own_block.alias("block"), F.lit(False).alias("guest"))
     guest = F.struct(F.col("to").alias("block"), F.lit(True).alias("guest"))
-    placed = docs.join(F.broadcast(firsts.select("first", "to")), key == F.col("first"), "left")
+    placed = docs.join(F.broadcast(firsts.select("first", "to")), F.col("doc_id").eqNullSafe(F.col("first")), "left")
     placed = placed.select(*docs.columns, F.explode(F.when(F.col("to").isNull(), F.array(own)).otherwise(F.array(own, guest))).alias("in"))
-    order = W.partitionBy("in.block").orderBy("in.guest", F.desc(key), F.xxhash64(*columns))
+    order = W.partitionBy("in.block").orderBy("in.guest", F.desc_nulls_last("doc_id"), F.xxhash64(*columns))
     return placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT in.guest").drop("in")
 
 

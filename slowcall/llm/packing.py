@@ -8,6 +8,7 @@ place of its rank among the pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
@@ -46,6 +47,24 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: Runs of white space that the split pattern, which backtracks, cannot take.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2000,}")
+
+
+def token_ids(vocabulary: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any length and make.
+
+    The pattern keeps a run of white space whole, but for its last character if
+    more text follows. Long runs are taken out by that rule before it is applied.
+    """
+    parts, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [vocabulary.encode_to_numpy(text[at : run.start()], allowed_special="all"), vocabulary._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*parts, vocabulary.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's tokens and an end token, cut where too long.
 
@@ -54,11 +73,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(tokenizer).encode_to_numpy
+        vocabulary = encoding(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(vocabulary, text or ""), end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc_id, i, a, b - a, crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -8,6 +8,8 @@ secrets; trees trained on format and context decide on those.
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,8 +22,11 @@ from slowcall.llm.boosting import BoostedTrees, cutoff_for_precision
 
 Span = tuple[int, int, str]
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address is a run of these letters, an @ and a domain.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+#: Only where a run of digits begins, so that long runs are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Order of kinds at one start.
@@ -56,6 +61,18 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def emails(text: str) -> Iterator[Span]:
+    """The leftmost addresses that don't overlap, found from each @ so that long runs of letters are read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end(), "email"
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def base_spans(text: str) -> list[Span]:
     """Spans of strict format by start, then kind: leftmost matches of each kind that don't overlap.
 
@@ -65,7 +82,7 @@ def base_spans(text: str) -> list[Span]:
     """
     found = []
     if "@" in text:
-        found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
+        found += emails(text)
     found += [(*m.span(), "ip") for m in IP.finditer(text) if all(int(p[-4:]) < 256 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits):
@@ -148,6 +165,25 @@ def _example(rng: np.random.Generator) -> tuple[str, int]:
     return f"{word} {word[::-1]}, {options[rng.integers(len(options))]()}{pick('.', ' ', ', ')}{word}", label
 
 
+class Apart:
+    """Spans that don't overlap each other, in order."""
+
+    def __init__(self, spans: list[Span] = ()) -> None:
+        self.spans = sorted(spans)
+
+    def add(self, span: Span) -> None:
+        insort(self.spans, span)
+
+    def meeting(self, start: int, end: int) -> Iterator[Span]:
+        """Those that overlap ``start`` to ``end``."""
+        i = bisect_right(self.spans, start, key=lambda s: s[0])
+        if i and self.spans[i - 1][1] > start:
+            yield self.spans[i - 1]
+        while i < len(self.spans) and self.spans[i][0] < end:
+            yield self.spans[i]
+            i += 1
+
+
 @dataclass
 class SpanModel:
     """Trees over candidate features, and the least probability at which a candidate is redacted."""
@@ -162,15 +198,15 @@ class SpanModel:
         """
         base = base_spans(text)
         taken = list(base)
-        proposed = [c for c in candidates(text) if all(_apart(text, c, b) for b in base)]
+        strict = [Apart([b for b in base if b[2] == kind]) for kind in KINDS]
+        proposed = [c for c in candidates(text) if all(_apart(text, c, b) for of in strict for b in of.meeting(c[0], c[1]))]
         if proposed:
             sure = self.trees.probability(np.array([features(text, c) for c in proposed], float))
-            ends: list[Span] = []
+            chosen = Apart()
             for i in np.argsort(-sure, kind="stable"):
-                start, end, kind = proposed[i]
-                if sure[i] >= self.cutoff and not any(s < end and start < e for s, e, _ in ends):
-                    ends.append((start, end, kind))
-            taken += ends
+                if sure[i] >= self.cutoff and not any(chosen.meeting(*proposed[i][:2])):
+                    chosen.add(proposed[i])
+            taken += chosen.spans
         return base, sorted(taken, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -65,11 +65,12 @@ def token_ids(vocabulary: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate([*parts, vocabulary.encode_to_numpy(text[at:], allowed_special="all")])
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's tokens and an end token, cut where too long.
 
     Later pieces hold ``capacity`` tokens and the first one what is left over. A
-    null text is an empty one, so it has its end token.
+    null text is an empty one, so it has its end token. ``with_ids`` adds the token
+    ids of each piece as an array ``ids``.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,10 +80,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
                 ids = np.append(token_ids(vocabulary, text or ""), end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
-                rows += [(doc_id, i, a, b - a, crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                for i, (a, b) in enumerate(zip(edges, edges[1:])):
+                    rows.append((doc_id, i, a, b - a, crc32(ids[a:b]), *[ids[a:b].astype(np.int32)] * with_ids))
+            yield pd.DataFrame(rows, columns=names)
 
-    kind = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    kind = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    names = [column.split()[0] for column in kind.split(", ")]
     return docs.select("doc_id", "text").mapInPandas(cut, kind)
 
 

@@ -42,9 +42,12 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of at most 2048."""
+    """Place the tokens of all documents in sequences of at most 2048.
+
+    A sequence is the ``ids`` of the rows with its ``sequence_id``, in order of ``offset``.
+    """
     ship_package(spark)
-    return packing.pack(packing.token_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"))
+    return packing.pack(packing.token_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", with_ids=True))
 
 
 STAGES = [

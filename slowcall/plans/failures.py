@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slowcall.operators import calls as C
 from slowcall.operators.audit import running_total
+from slowcall.operators.joins import spell_join
 from slowcall.plans.calls import DEFAULT_RUN, WIDE_CAPACITY, deadline_service
 from slowcall.session import use_utc, work_dir
 from slowcall.sinks.text import audit_fanout, write_table
@@ -123,8 +124,35 @@ def redrive_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged
 
 
+def failures_during_outages(spark: SparkSession, tables_dir: str, least: int = 5) -> DataFrame:
+    """For every failed call, how many other runs had an outage at that moment.
+
+    An outage is a streak of at least ``least`` failures. A call that failed while
+    other runs had none failed alone; otherwise the service was probably down.
+    """
+    failed = _outcomes(spark, tables_dir).where("status <> 'success'").select("outcome_id", "run_id", "started_at")
+    streaks = failure_streaks(spark, tables_dir).where(F.col("n_failed") >= least)
+    outages = streaks.select("run_id", "first_started_at", "last_started_at")
+    found = spell_join(failed, outages, at="started_at", first="first_started_at", last="last_started_at", how="left")
+    other = F.when(F.col("left.run_id") != F.col("right.run_id"), F.col("right.run_id"))
+    return found.groupBy(F.col("left.outcome_id").alias("outcome_id"), F.col("left.run_id").alias("run_id")).agg(
+        F.count_distinct(other).alias("n_other_runs")
+    )
+
+
 # Expected results as SQL (DuckDB, with the tables as views), checked by the tests.
 
+FAILURES_DURING_OUTAGES_SQL = """
+WITH o AS (
+  SELECT *, sum(CASE WHEN status = 'success' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY run_id ORDER BY started_at, outcome_id ROWS UNBOUNDED PRECEDING) AS g
+  FROM call_outcomes),
+f AS (SELECT * FROM o WHERE status <> 'success'),
+s AS (SELECT run_id, min(started_at) AS a, max(started_at) AS b FROM f GROUP BY run_id, g HAVING count(*) >= 5)
+SELECT outcome_id, f.run_id, count(DISTINCT s.run_id)
+FROM f LEFT JOIN s ON s.run_id <> f.run_id AND started_at BETWEEN a AND b GROUP BY ALL
+"""
+
 FAILURE_STREAKS_SQL = """
 WITH o AS (
   SELECT *, sum(CASE WHEN status = 'success' THEN 1 ELSE 0 END)

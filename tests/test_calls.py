@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from slowcall.operators import calls as C
-from slowcall.operators.joins import window_join
+from slowcall.operators.joins import spell_join, window_join
 from slowcall.plans.service import StandInService
 from slowcall.sinks.text import audit_fanout
 
@@ -203,3 +203,24 @@ def test_partitions_sets_the_calling_tasks_and_chained_calls_run_once(spark, tmp
         second = C.guarded_map(first, noted, inputs=["id"], keep=["id"], partitions=2, positions=True)
         assert len({r.call_task for r in second.select("call_task").collect()}) == 2
         assert len(open(log).read()) == 200
+
+
+def test_moments_meet_the_spells_that_cover_them(spark):
+    t0 = dt.datetime(2024, 3, 1)
+
+    def at(minutes):
+        return None if minutes is None else t0 + dt.timedelta(minutes=minutes)
+
+    # spells within a bucket, across several, of one moment, on a bucket's edge, reversed and with a missing end
+    ends = [(5, 20), (50, 200), (60, 60), (119, 120), (30, 10), (None, 50), (-90, -30)]
+    moments = [-90, -31, -29, 5, 20, 21, 59, 60, 61, 119, 120, 121, 200, 201, None]
+    spells = spark.createDataFrame([(i, at(a), at(b)) for i, (a, b) in enumerate(ends)], "spell int, a timestamp, b timestamp")
+    times = spark.createDataFrame([(i, at(m)) for i, m in enumerate(moments)], "moment int, t timestamp")
+    want = {
+        (i, j) for i, m in enumerate(moments) for j, (a, b) in enumerate(ends)
+        if m is not None and a is not None and a <= m <= b
+    }
+    for how in ("inner", "left"):
+        found = spell_join(times, spells, at="t", first="a", last="b", how=how).select("moment", "spell").collect()
+        alone = {(i, None) for i in range(len(moments)) if not any(w[0] == i for w in want)} if how == "left" else set()
+        assert sorted(map(str, map(tuple, found))) == sorted(map(str, want | alone))

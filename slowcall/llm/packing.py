@@ -25,6 +25,8 @@ from slowcall.llm.common import stored
 
 #: Parts that the pieces of one length are ranked in.
 PARTS = 256
+#: Token ids that a task holds before it hands them on.
+MOST_HELD = 500_000
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -76,12 +78,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = encoding(tokenizer)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
                 ids = np.append(token_ids(vocabulary, text or ""), end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for i, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, i, a, b - a, crc32(ids[a:b]), *[ids[a:b].astype(np.int32)] * with_ids))
+                held += len(ids) * with_ids
+                if held > MOST_HELD:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
             yield pd.DataFrame(rows, columns=names)
 
     kind = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids

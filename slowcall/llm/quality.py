@@ -125,15 +125,18 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, sample_docs: int = 8000) ->
         features = Features()
         for batch in batches:
             found = [features.vector(t) for t in batch.text]
+            packed = [(i.astype("<i4").tobytes(), v.astype("<f4").tobytes()) for i, v in found]
             yield pd.DataFrame(
-                {"doc_id": batch.doc_id, "grade": batch.grade, "i": [i for i, _ in found], "v": [v for _, v in found]}
+                {"doc_id": batch.doc_id, "grade": batch.grade, "i": [i for i, _ in packed], "v": [v for _, v in packed]}
             )
 
     # the chosen ratings are at most sample_docs rows, so they go to every task
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = sample.mapInPandas(vectors, "doc_id long, grade int, i array<int>, v array<float>").toPandas()
+    # vectors travel as bytes; as lists of numbers they would take many times the memory on the driver
+    rows = sample.mapInPandas(vectors, "doc_id long, grade int, i binary, v binary").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
-    return fit_ordinal(list(zip(rows.i, rows.v, strict=True)), rows.grade.to_numpy(int))
+    unpacked = [(np.frombuffer(i, "<i4"), np.frombuffer(v, "<f4")) for i, v in zip(rows.i, rows.v, strict=True)]
+    return fit_ordinal(unpacked, rows.grade.to_numpy(int))
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, into: str = "graded") -> DataFrame:

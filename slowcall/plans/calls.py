@@ -313,7 +313,8 @@ def strategy_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# File jobs: landed lines in, rendered outcome text out.
+# File jobs: landed lines in, rendered outcome text out. Each writes to ``<root>/out`` and bad lines to
+# ``<root>/quarantine``; a second run with the same ``root`` replaces both. Without one it takes a fresh folder.
 
 
 def _valid_lines(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
@@ -330,9 +331,8 @@ def _rendered() -> Column:
 
 
 def _file_job(
-    spark: SparkSession, tables_dir: str, name: str, *, capacity: int, ordered: bool, keyed: bool = False
+    spark: SparkSession, tables_dir: str, root: str, *, capacity: int, ordered: bool, keyed: bool = False
 ) -> DataFrame:
-    root = work_dir(spark, name)
     valid = _valid_lines(spark, tables_dir, f"{root}/quarantine")
     if keyed:
         valid = tables.project_keyed(valid, columns=["key", "cost_ms"])
@@ -352,24 +352,24 @@ def _file_job(
     return read_text_output(spark, out)
 
 
-def file_deadline_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_deadline_enrich_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Landed lines validated, called under 1000 ms, and written as one outcome line each."""
-    return _file_job(spark, tables_dir, "file-deadline", capacity=WIDE_CAPACITY, ordered=True)
+    return _file_job(spark, tables_dir, root or work_dir(spark, "file-deadline"), capacity=WIDE_CAPACITY, ordered=True)
 
 
-def file_keyed_deadline_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_keyed_deadline_enrich_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """As the deadline file job, with each line carrying its key beside the success or failure."""
-    return _file_job(spark, tables_dir, "file-keyed", capacity=WIDE_CAPACITY, ordered=True, keyed=True)
+    return _file_job(spark, tables_dir, root or work_dir(spark, "file-keyed"), capacity=WIDE_CAPACITY, ordered=True, keyed=True)
 
 
-def file_async_ordered_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_async_ordered_enrich_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Landed lines called ten in flight per task, written in input order."""
-    return _file_job(spark, tables_dir, "file-async-ordered", capacity=ASYNC_CAPACITY, ordered=True)
+    return _file_job(spark, tables_dir, root or work_dir(spark, "file-async-ordered"), capacity=ASYNC_CAPACITY, ordered=True)
 
 
-def file_async_unordered_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_async_unordered_enrich_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Landed lines called ten in flight per task, written in completion order."""
-    return _file_job(spark, tables_dir, "file-async-unordered", capacity=ASYNC_CAPACITY, ordered=False)
+    return _file_job(spark, tables_dir, root or work_dir(spark, "file-async-unordered"), capacity=ASYNC_CAPACITY, ordered=False)
 
 
 def sink_text(spark: SparkSession, tables_dir: str, files: int = 2) -> DataFrame:
@@ -422,9 +422,9 @@ def _generated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate.generate_records(spark, n, seed=42, min_cost=0, max_cost=5000)
 
 
-def generated_paired_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generated_paired_join_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Generated records called under 2000 ms with paired values; successes joined back per 2 s window."""
-    root = work_dir(spark, "generated-paired")
+    root = root or work_dir(spark, "generated-paired")
     records = _generated(spark, tables_dir)
     called = C.timeout_map_paired(
         records, deadline_service(2000), inputs=["key", "cost_ms"], record_cols=["key", "cost_ms", "ts"],
@@ -445,9 +445,9 @@ def generated_paired_join_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
-def generated_keep_input_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generated_keep_input_join_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Generated records called under 3000 ms keeping input rows; every outcome joined back per 2 s window."""
-    root = work_dir(spark, "generated-keep-input")
+    root = root or work_dir(spark, "generated-keep-input")
     records = _generated(spark, tables_dir)
     called = C.timeout_map_keep_input(
         records, deadline_service(3000), inputs=["key", "cost_ms"], timeout_ms=3000,

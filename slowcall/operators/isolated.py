@@ -83,11 +83,10 @@ def _help(control: socket.socket, ours: socket.socket, fn: Callable) -> None:
     gc.disable()
     gc.freeze()
     running: dict[bytes, int] = {}
-    ending: list[int] = []
 
     def end(pid: int) -> None:
         os.kill(pid, signal.SIGKILL)
-        ending.append(pid)
+        os.waitpid(pid, 0)
 
     while True:
         number, links, _, _ = socket.recv_fds(control, 8, 1)
@@ -99,12 +98,8 @@ def _help(control: socket.socket, ours: socket.socket, fn: Callable) -> None:
             link.close()
         else:
             end(running.pop(number))
-        # a killed process frees its memory while the next one starts
-        ending[:] = [pid for pid in ending if not os.waitpid(pid, os.WNOHANG)[0]]
     for pid in running.values():
         end(pid)
-    for pid in ending:
-        os.waitpid(pid, 0)
 
 
 class CallProcesses:

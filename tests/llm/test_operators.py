@@ -221,6 +221,35 @@ def test_nearest_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_nearest_handles_lengths_repeats_and_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SAMPLE", 40)
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.integers(-(2**30), 2**30, 3 if i % 9 else 4 + i % 5).tolist() for i in range(300)}
+    table = [*vectors.items(), (7, [2**31] * 3), (None, [1, 2, 3]), (400, None)]
+    frame = spark.createDataFrame(table, "vec_id long, vector array<long>").repartition(3)
+    want = set()
+    for q in range(0, 300, 20):
+        scores = [(-sum(a * b for a, b in zip(v, vectors[q], strict=True)), i) for i, v in vectors.items() if i != q and len(v) == len(vectors[q])]
+        want |= {(q, r, i, -minus) for r, (minus, i) in enumerate(sorted(scores)[:10], 1)}
+    found = nearest.top_k(frame, F.col("vec_id") % 20 == 0, shard_rows=20, block_queries=3)
+    assert {tuple(r) for r in found.collect()} == want
+    assert nearest.top_k(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_queries_visit_only_regions_that_reach_them(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 8)) * 1000
+    sent = []
+    store = nearest.stored
+    monkeypatch.setattr(nearest, "stored", lambda df, name: sent.append((name, store(df, name))) or sent[-1][1])
+    for n in (2000, 4000):
+        vectors = (centres[np.arange(n) % 40] + rng.normal(size=(n, 8))).astype(int)
+        frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+        nearest.top_k(frame, F.col("vec_id") % 20 == 0, shard_rows=100)
+    visits = [df.count() for name, df in sent if name == "visits"]
+    assert visits[0] <= 100 * 20 / 2 and visits[1] <= 3 * visits[0]
+
+
 def test_fingerprints_see_order_and_edits(spark, docs, rows):
     # ids are unique in this table but for one repeated row, which is left out here
     found = {r.doc_id: r for r in fingerprints.edit_fingerprints(docs.dropDuplicates(["doc_id"])).collect()}

@@ -83,10 +83,11 @@ def _help(control: socket.socket, ours: socket.socket, fn: Callable) -> None:
     gc.disable()
     gc.freeze()
     running: dict[bytes, int] = {}
+    ending: list[int] = []
 
     def end(pid: int) -> None:
         os.kill(pid, signal.SIGKILL)
-        os.waitpid(pid, 0)
+        ending.append(pid)
 
     while True:
         number, links, _, _ = socket.recv_fds(control, 8, 1)
@@ -98,8 +99,12 @@ def _help(control: socket.socket, ours: socket.socket, fn: Callable) -> None:
             link.close()
         else:
             end(running.pop(number))
+        # a killed process frees its memory while the next one starts
+        ending[:] = [pid for pid in ending if not os.waitpid(pid, os.WNOHANG)[0]]
     for pid in running.values():
         end(pid)
+    for pid in ending:
+        os.waitpid(pid, 0)
 
 
 class CallProcesses:
@@ -130,7 +135,7 @@ class CallProcesses:
         return process
 
     async def ask(self, process: _Process, args: tuple) -> Answer:
-        """The answer to one call; a process that dies over it answers with an error."""
+        """The answer to one call; a process that dies over it answers with an error, and cancelling kills it."""
         loop = asyncio.get_running_loop()
         data, size = bytearray(), None
         try:
@@ -145,6 +150,10 @@ class CallProcesses:
         except ConnectionError:
             self.end(process)
             return Answer(time.monotonic(), None, ("ProcessEnded", "the call ended its process"))
+        except asyncio.CancelledError:
+            # only now has the loop let go of the link; closed earlier, its number could pass to a link nobody then watches
+            self.end(process)
+            raise
         self._idle.append(process)
         return pickle.loads(memoryview(data)[8:])
 

@@ -196,9 +196,7 @@ async def _call_isolated(processes: CallProcesses, args: tuple, timeout_s: float
                 return _late(start, time.monotonic(), timeout_s)
         answer = reply.result()
     finally:
-        if not reply.done():
-            reply.cancel()
-            processes.end(process)
+        reply.cancel()  # kills the process if it is still busy
     if late := _late(start, answer.finished, timeout_s):
         return late
     elapsed = int((answer.finished - start) * 1000)

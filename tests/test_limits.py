@@ -54,6 +54,12 @@ def test_isolated_calls_are_killed_at_the_deadline_and_leave_nothing():
     assert children() <= before
 
 
+def test_many_killed_calls_never_stall_the_others():
+    outcomes, _ = run_calls(stubborn, [(100,), (3,)] * 400, timeout_ms=60, capacity=40, isolated=True)
+    assert {o.status for o in outcomes[::2]} == {"timeout"} and {o.status for o in outcomes[1::2]} <= {"success", "timeout"}
+    assert len(outcomes) == 800
+
+
 def test_isolated_calls_take_and_return_long_values():
     outcomes, _ = run_calls(lambda s: s * 3, [("x" * 2_000_000,), ("y",)], timeout_ms=20_000, isolated=True)
     assert [len(o.value) for o in outcomes] == [6_000_000, 3]

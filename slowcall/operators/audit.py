@@ -115,6 +115,16 @@ def max_before(
     return joined.withColumn(out, F.greatest("_before_block", "_in_block")).drop("_block", "_before_block", "_in_block")
 
 
+def magnitude_block(column: str) -> Column:
+    """A block number for whole numbers from 0 up to 2^63 - 1: their leading 11 bits and how many bits follow.
+
+    However widely the numbers spread, there are fewer than 60,000 blocks, each
+    narrower than a thousandth of its numbers.
+    """
+    rest = f"greatest(length(bin({column})) - 11, 0)"
+    return F.expr(f"{rest} * 2048L + shiftright({column}, {rest})")
+
+
 def running_total(
     df: DataFrame,
     order: Sequence[str],
@@ -122,6 +132,7 @@ def running_total(
     out: str = "running_total",
     block_rows: int = 1_000_000,
     group: Sequence[str] = (),
+    block: Column | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over all rows up to and including this one in ``order``, per ``group``.
 
@@ -130,9 +141,11 @@ def running_total(
     earlier blocks of their group from a small table of block totals, and rows
     sum within their block only, so a group larger than a task is still
     scanned in parallel.  Rows tied in ``order`` are summed in an arbitrary order.
+    ``block`` replaces the blocks of equal width, for values that spread widely;
+    it must never fall as the first ``order`` column rises (see :func:`magnitude_block`).
     """
     order, group = list(order), list(group)
-    block = F.floor(F.col(order[0]) / F.lit(block_rows))
+    block = F.floor(F.col(order[0]) / F.lit(block_rows)) if block is None else block
     with_block = df.withColumn("_block", block)
     block_sum = with_block.groupBy(*group, "_block").agg(F.sum(value).alias("_bsum"))
     earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from slowcall.functions.records import format_result as format_result_col
 from slowcall.functions.records import normalize_key, source_kind
-from slowcall.operators.audit import max_before, running_total
+from slowcall.operators.audit import magnitude_block, max_before, running_total
 from slowcall.session import use_utc
 from slowcall.sources import generate, tables
 
 TARGET_SHARES = (0.5, 0.9, 0.99, 0.999)
 LATE_AFTER = "10 minutes"
 LATE_AFTER_US = 600_000_000
-# Cost values per block of the running count over distinct costs.
-COST_BLOCK_MS = 100_000
 # Watermark delays compared by the lateness report.
 WATERMARK_DELAYS = (("1 minute", 60_000_000), ("10 minutes", 600_000_000), ("1 hour", 3_600_000_000),
                     ("6 hours", 21_600_000_000), ("1 day", 86_400_000_000))
@@ -128,7 +126,7 @@ def deadline_for_target_success(spark: SparkSession, tables_dir: str) -> DataFra
     # Redelivered copies are identical, so distinct messages are distinct (msg_id, cost) pairs.
     eligible = r.filter(F.col("key").isNotNull() & (F.col("cost_ms") >= 0)).select("msg_id", "cost_ms").distinct()
     per_cost = eligible.groupBy("cost_ms").agg(F.count(F.lit(1)).alias("n"))
-    cum = running_total(per_cost, ["cost_ms"], "n", out="cum", block_rows=COST_BLOCK_MS)
+    cum = running_total(per_cost, ["cost_ms"], "n", out="cum", block=magnitude_block("cost_ms"))
     n = per_cost.select(F.sum("n")).scalar()
     shares = [Fraction(str(t)) for t in TARGET_SHARES]
     ks = [F.expr(f"({s.numerator} * n_all + {s.denominator - 1}) div {s.denominator}") for s in shares]

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from slowcall.functions.records import format_result, format_result_text, render_outcome
-from slowcall.operators.audit import max_before, order_check, outcome_diff
+from slowcall.operators.audit import magnitude_block, max_before, order_check, outcome_diff, running_total
 from slowcall.operators.joins import window_join
 from slowcall.sources.generate import generate_records
 from slowcall.sources.lines import parse_lines
@@ -125,3 +125,11 @@ def test_window_join_rejects_unknown_sizes(spark, bad):
     df = spark.createDataFrame([Row(key="k", ts=dt.datetime(2024, 1, 1))])
     with pytest.raises(ValueError):
         window_join(df, df, left_key="key", right_key="key", left_time="ts", right_time="ts", size=bad)
+
+
+def test_running_total_over_widely_spread_numbers(spark):
+    values = sorted({0, 1, 2047, 2048, 2049, 4095, 4096, 2**63 - 1, *(3**i for i in range(40)), *(2**62 + i * 2**48 for i in range(300))})
+    df = spark.createDataFrame([(v, 1) for v in values], "v long, n int").withColumn("block", magnitude_block("v"))
+    rows = running_total(df, ["v"], "n", block=magnitude_block("v")).orderBy("v").collect()
+    assert [r.running_total for r in rows] == list(range(1, len(values) + 1))
+    assert [r.block for r in rows] == sorted(r.block for r in rows) and rows[-1].block < 120_000

@@ -156,6 +156,21 @@ def test_ordered_calls_keep_input_order(spark):
         assert own and own == sorted(own)
 
 
+def test_unordered_calls_of_several_batches_keep_their_columns(spark):
+    async def fn(i):
+        await asyncio.sleep(0.2 if i % 3 == 0 else 0)
+        return str(i)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        df = spark.range(100).selectExpr("id", "named_struct('a', id, 'b', CAST(id AS STRING)) AS s").coalesce(1)
+        rows = C.guarded_map(df, fn, inputs=["id"], capacity=100, ordered=False, positions=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert all(r.outcome.value == str(r.id) == r.s.b and r.s.a == r.id == r.call_pos for r in rows)
+    assert [r.call_seq for r in rows] == list(range(100)) and {r.id % 3 for r in rows[:50]} == {1, 2}
+
+
 def test_array_and_struct_values_round_trip(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "n long")
 

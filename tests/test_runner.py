@@ -193,3 +193,16 @@ def test_a_function_that_exits_fails_the_task():
     for fn in (leaves, leaves_blocking):
         with pytest.raises(CallStopped):
             run_calls(fn, [(1,)], timeout_ms=1000)
+
+
+def test_calls_answered_at_once_leave_waiting_ones_their_turn():
+    async def fn(x):
+        if x == 0:
+            await asyncio.sleep(0.1)
+        else:
+            time.sleep(0.001)
+        return x
+
+    outcomes, order = run_calls(fn, [(i,) for i in range(800)], timeout_ms=400, capacity=1000, ordered=False)
+    assert {o.status for o in outcomes} == {"success"}
+    assert order[0] == 1 and order.index(0) < 400

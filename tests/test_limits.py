@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slowcall.operators import calls as C
 from slowcall.operators.limits import AdaptiveCapacity, share
-from slowcall.operators.runner import Hedge
+from slowcall.operators.runner import CallWindow, Hedge
 from tests.test_runner import run_calls
 
 
@@ -126,6 +126,16 @@ def test_a_slow_call_gets_a_second_one_and_the_loser_is_cancelled():
     assert set(cancelled) >= {("second", "slow"), ("first", "rescued"), ("first", "refused")}
 
 
+def test_calls_answered_at_once_never_wait_for_a_second_one():
+    async def answer(x):
+        return x
+
+    with CallWindow(answer, timeout_ms=1000, capacity=10, hedge=Hedge(100)) as calls:
+        found = calls.feed([(i, (i,)) for i in range(5)])
+        assert [o.value for _, o in found] == [0, 1, 2, 3, 4]
+        assert {(o.trace.n_calls, o.trace.answered_by) for _, o in found} == {(1, 1)}
+
+
 def test_capacity_grows_with_answers_and_halves_with_timeouts():
     state = {"now": 0, "peak": 0, "down": 0}
 

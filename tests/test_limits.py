@@ -3,6 +3,8 @@
 import asyncio
 import os
 import signal
+import subprocess
+import sys
 import time
 
 import pytest
@@ -65,6 +67,12 @@ def test_isolated_calls_take_and_return_long_values():
     assert [len(o.value) for o in outcomes] == [6_000_000, 3]
 
 
+def test_calling_processes_start_from_one_that_has_not_loaded_spark():
+    code = "import sys, slowcall.operators.callee, slowcall.plans.service; print({'pyspark', 'pyarrow', 'pandas'} & set(sys.modules))"
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, env=os.environ | {"PYTHONPATH": ":".join(sys.path)})
+    assert done.stdout.strip() == "set()"
+
+
 def test_isolated_calls_on_spark(spark):
     df = spark.createDataFrame([(i, 100 if i % 3 == 0 else 5) for i in range(60)], "id long, x int")
     options = dict(inputs=["x"], keep=["id"], timeout_ms=400, capacity=5, partitions=4, isolated=True)

@@ -1,6 +1,7 @@
 """The in-task call runner, without Spark."""
 
 import asyncio
+import gc
 import threading
 import time
 
@@ -206,3 +207,18 @@ def test_calls_answered_at_once_leave_waiting_ones_their_turn():
     outcomes, order = run_calls(fn, [(i,) for i in range(800)], timeout_ms=400, capacity=1000, ordered=False)
     assert {o.status for o in outcomes} == {"success"}
     assert order[0] == 1 and order.index(0) < 400
+
+
+def test_calls_that_never_answer_are_freed_without_the_garbage_collector():
+    async def never(x):
+        await asyncio.Event().wait()
+
+    gc.collect()
+    gc.disable()
+    try:
+        outcomes, _ = run_calls(never, [(i,) for i in range(500)], timeout_ms=50, capacity=500)
+        left = gc.collect()
+    finally:
+        gc.enable()
+    assert {o.status for o in outcomes} == {"timeout"}
+    assert left < 500

@@ -2,11 +2,13 @@
 
 import asyncio
 import datetime as dt
+import gc
 
 from pyspark.sql import functions as F
 
 from slowcall.operators import calls as C
 from slowcall.operators.joins import spell_join, window_join
+from slowcall.operators.runner import COLLECT_AFTER
 from slowcall.plans.service import StandInService
 from slowcall.sinks.text import audit_fanout
 
@@ -239,3 +241,11 @@ def test_moments_meet_the_spells_that_cover_them(spark):
         found = spell_join(times, spells, at="t", first="a", last="b", how=how).select("moment", "spell").collect()
         alone = {(i, None) for i in range(len(moments)) if not any(w[0] == i for w in want)} if how == "left" else set()
         assert sorted(map(str, map(tuple, found))) == sorted(map(str, want | alone))
+
+
+def test_waiting_calls_are_seldom_searched_for_garbage(spark):
+    async def objects_between_searches(_):
+        return gc.get_threshold()[0]
+
+    called = C.guarded_map(spark.range(5), objects_between_searches, "long", inputs=["id"])
+    assert {r.outcome.value for r in called.collect()} == {COLLECT_AFTER}

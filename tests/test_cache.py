@@ -24,3 +24,10 @@ def test_an_empty_table_has_no_answers(spark, tmp_path):
     df = spark.createDataFrame([], "id long, g string, cost long, t long")
     found = cache.cached_map(df, StandInService(), inputs=["g", "cost"], group=["g"], time="t", id_col="id", root=str(tmp_path / "cache"))
     assert found.count() == 0
+
+
+def test_only_the_first_rows_of_an_answered_group_are_gathered(spark, tmp_path):
+    df = spark.createDataFrame([(i, "a", 5, i) for i in range(50)], "id long, g string, cost long, t long")
+    found = cache.cached_map(df, StandInService(), inputs=["g", "cost"], group=["g"], time="t", id_col="id", root=str(tmp_path / "cache"))
+    assert {(r.id, r.called, r.answered_by) for r in found.collect()} == {(i, i == 0, 0) for i in range(50)}
+    assert [len(r.rows) for r in spark.read.parquet(str(tmp_path / "cache/calls")).collect()] == [cache.AT_FIRST]
